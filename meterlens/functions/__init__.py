@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs; all are built-in Spark functions, so they stay in codegen."""
 
 from meterlens.functions.columns import (
+    MARKET_TZ,
     local_date,
     local_hour,
     nan_to_null,
@@ -12,6 +13,7 @@ from meterlens.functions.columns import (
 )
 
 __all__ = [
+    "MARKET_TZ",
     "local_date",
     "local_hour",
     "nan_to_null",
