@@ -6,14 +6,19 @@ Every function takes ``(spark, root)`` and returns the result DataFrame. Constan
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.operators import forecast as fc
 from meterlens.operators import metrics as mt
-from meterlens.operators.readings import raw_deltas
+from meterlens.operators.readings import current_readings as dedupe
+from meterlens.operators.readings import parse_meter_rows, raw_deltas
 from meterlens.operators.staging import stage_readings as stage_current
 from meterlens.plans.common import STAGED_CTE, current, staged
 from meterlens.session import scratch_dir
+from meterlens.sources.tables import read_table
+from meterlens.sources.versioned import read_current, write_version
 
 
 def stage_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -360,3 +365,55 @@ t AS (SELECT area, plant, sum(output) AS total, count(*) AS n_hours FROM sa WHER
 k AS (SELECT *, row_number() OVER (PARTITION BY area ORDER BY total DESC, plant) AS rank FROM t)
 SELECT area, CAST(rank AS INTEGER) AS rank, plant, total, n_hours FROM k WHERE rank <= 10"""
 )
+
+
+def rebuild(spark: SparkSession, raw: DataFrame, target: str, run_id: str | None = None) -> DataFrame:
+    """Rebuild the staged table and the six marts under ``target`` from landed meter rows.
+
+    The staged table is written first and every mart reads it back, so the window pass and the
+    de-duplication run once. Returns ``table_name, row_count`` per written table.
+    """
+    run = run_id or uuid.uuid4().hex[:12]
+    cur = dedupe(parse_meter_rows(raw))
+    counts = [("stage_readings", write_version(stage_current(cur), target, "stage_readings", run))]
+    st = read_current(spark, target, "stage_readings")
+    deltas = raw_deltas(dedupe(parse_meter_rows(raw)).select("plant", "ts", "reading"))
+    marts_out = {
+        "daily_metrics": mt.daily_metrics(st),
+        "last_day_metrics": mt.last_day_metrics(st),
+        "all_exceptions": mt.all_exceptions(st, deltas),
+        "power_forecasts": fc.power_forecasts(st),
+        "today_power_data": fc.today_power_data(st),
+        "plant_kpis": fc.plant_kpis(st),
+    }
+    for name, df in marts_out.items():
+        counts.append((name, write_version(df, target, name, run)))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def rebuild_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild all marts from the landed meter rows into a fresh folder and report the row counts."""
+    return rebuild(spark, read_table(spark, root, "meter_readings"), scratch_dir(spark, "marts"))
+
+
+REBUILD_MARTS_SQL = (
+    "WITH "
+    + STAGED_CTE
+    + HOURLY_AVG_CTE
+    + LAST_MEASUREMENTS_CTE
+    + FORECAST_REMAINING_CTE
+    + DAILY_TOTALS_CTE
+    + HISTORICAL_KPIS_CTE
+    + RAW_DELTAS_CTE
+    + """
+SELECT 'stage_readings' AS table_name, count(*) AS row_count FROM s
+UNION ALL SELECT 'daily_metrics', count(*) FROM (SELECT DISTINCT plant, CAST(ts AS DATE) FROM s)
+UNION ALL SELECT 'last_day_metrics', count(DISTINCT plant) FROM s
+  WHERE CAST(ts AS DATE) = (SELECT d FROM ld) AND output IS NOT NULL
+UNION ALL SELECT 'all_exceptions', (SELECT count(*) FROM s WHERE is_peak) + (SELECT count(*) FROM rd WHERE raw_delta < 0)
+UNION ALL SELECT 'power_forecasts', count(*) FROM ha
+  WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.plant = ha.plant
+                    AND s.ts = CAST((SELECT d FROM ld) AS TIMESTAMP) + to_hours(ha.hour_of_day))
+UNION ALL SELECT 'today_power_data', count(*) FROM tp
+UNION ALL SELECT 'plant_kpis', count(*) FROM hk"""
+)
