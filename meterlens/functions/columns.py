@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Meter wall-clock text: day.month.year hour:minute; day, month and hour may be unpadded,
-# the year has four digits and the minutes two.
-WALLCLOCK_PATTERN = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{2})$"
+# Meter wall-clock text: day.month.year hour:minute; day, month and hour may be unpadded.
+WALLCLOCK_FORMAT = "d.M.yyyy H:mm"
 
 # Market time text: 'yyyy-MM-dd HH:mm:ss' followed by a UTC offset '+hh:mm' or '-hh:mm'.
 OFFSET_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
@@ -28,18 +27,21 @@ def _col(c: str | Column) -> Column:
 def parse_wallclock(text: str | Column) -> Column:
     """Parse meter text ``d.M.yyyy H:mm`` into ``timestamp_ntz``; anything else gives NULL.
 
-    Impossible dates (31 February, hour 24) give NULL too, because the parts are assembled with
-    ``try_make_timestamp_ntz``.
+    Spark's datetime parser is strict about the order of fields, the separators, the four-digit
+    year, the two-digit minutes, trailing text and impossible dates (31 February, hour 24). It
+    accepts more than two digits for the single-letter fields, so three cheap position checks
+    keep day, month and hour to one or two digits. The text is parsed on the session clock and
+    cast back to a zone-less wall-clock time, which is exact on the UTC clock ``build_session``
+    sets.
     """
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, WALLCLOCK_PATTERN, i).cast("int")
-
-    return F.when(
-        t.rlike(WALLCLOCK_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
-    )
+    dot = F.instr(t, ".")
+    space = F.instr(t, " ")
+    colon = F.instr(t, ":")
+    # Day: at most two characters before the first dot; month: the dot, up to two digits, a dot
+    # and four year digits before the space; hour: up to two digits between space and colon.
+    widths = (dot <= 3) & (space - dot <= 8) & (colon - space <= 3)
+    return F.when(widths, F.try_to_timestamp(t, F.lit(WALLCLOCK_FORMAT)).cast("timestamp_ntz"))
 
 
 def parse_offset_instant(text: str | Column) -> Column:

@@ -104,7 +104,7 @@ def label_generation_types(series: DataFrame, lookup: dict[str, str] | None = No
 def load_gaps(series: DataFrame, slot_minutes: int = 15) -> DataFrame:
     """Runs of absent quarter-hour instants per area between its first and last load instant."""
     slots = of_kind(series, "load", non_null=False).select("area", "ts").distinct()
-    d = with_previous(slots.withColumn("_t", F.col("ts")), ["_t"], key="area", order="ts")
+    d = with_previous(slots.withColumn("_t", F.col("ts")), ["_t"], key="area", order="ts", blocks=True)
     step = slot_minutes * 60
     n = ((F.unix_seconds("ts") - F.unix_seconds("prev__t")) / step).cast("bigint")
     g = d.where(F.col("prev__t").isNotNull()).withColumn("_n", n).where(F.col("_n") > 1)

@@ -1,12 +1,15 @@
-"""Ordered-series helpers that do not put a whole series into one window partition.
+"""Ordered-series helpers: previous value and running maximum per key.
 
-A meter series is keyed by plant and ordered by hour. A plain ``Window.partitionBy('plant')``
-sends each plant to a single task, so one plant with a very long history (or a third of all rows)
-would stall the stage. These helpers split every series into day blocks: the window runs per
-(plant, day), which holds at most 24 rows of hourly data, and the first row of a block takes its
-predecessor from a small per-block summary, carried forward over the plant's earlier blocks.
-The summary has one row per plant-day, so the only per-plant window runs over data 24 times
-smaller than the readings.
+A meter series is keyed by plant and ordered by hour. After de-duplication (which Spark combines
+map-side, so repeated deliveries never pile up in one task) a plant holds one row per hour of its
+history, so a window partition per plant is bounded by the time span, not by the data volume,
+and a plain ``Window.partitionBy(key)`` is the cheapest plan.
+
+Where one key can hold an unbounded share of the rows (a hot bidding area's quarter-hour
+series, for example) ``blocks=True`` splits every series into day blocks: the window runs per
+(key, day), and the first row of a block takes its predecessor from a small per-block summary
+carried forward over the key's earlier blocks. The summary has one row per key and day, so the
+only per-key window runs over data far smaller than the series.
 """
 
 from __future__ import annotations
@@ -27,12 +30,16 @@ def with_previous(
     key: str = "plant",
     order: str = "ts",
     prefix: str = "prev_",
+    blocks: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>``: the value of ``c`` in the previous row of the same key, ordered by ``order``.
 
     The first row of a key gets NULL. ``order`` must be unique within a key (one row per plant and
-    hour, as after de-duplication) and castable to a date.
+    hour, as after de-duplication) and, with ``blocks=True``, castable to a date.
     """
+    if not blocks:
+        w = Window.partitionBy(key).orderBy(order)
+        return df.withColumns({f"{prefix}{c}": F.lag(c).over(w) for c in cols})
     w_in = Window.partitionBy(key, BLOCK).orderBy(order)
     d = df.withColumn(BLOCK, _block(order))
     d = d.withColumns(
@@ -53,13 +60,16 @@ def with_previous(
 
 
 def with_running_max(
-    df: DataFrame, col: str, key: str = "plant", order: str = "ts", name: str = "prior_max"
+    df: DataFrame, col: str, key: str = "plant", order: str = "ts", name: str = "prior_max", blocks: bool = False
 ) -> DataFrame:
     """Add ``name``: the largest non-NULL ``col`` over all earlier rows of the key (NULL if none).
 
-    Within a day block a running window gives the prefix; the maximum of all earlier blocks comes
-    from the per-block summary with a cumulative window, then a join.
+    With ``blocks=True`` a running window gives the prefix within a day block, and the maximum of
+    all earlier blocks comes from the per-block summary with a cumulative window, then a join.
     """
+    if not blocks:
+        w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.max(col).over(w))
     w_in = Window.partitionBy(key, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     d = df.withColumn(BLOCK, _block(order)).withColumn("_in_max", F.max(col).over(w_in))
     tails = d.groupBy(key, BLOCK).agg(F.max(col).alias("_bmax"))

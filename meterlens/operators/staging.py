@@ -14,7 +14,7 @@ first staged row of every plant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.operators.series import with_previous
@@ -45,8 +45,14 @@ def stage_readings(
     current: DataFrame,
     after: str | None = DEFAULT_CUTOFF,
     threshold: float = PEAK_THRESHOLD,
+    last_day: Column | None = None,
 ) -> DataFrame:
-    """Stage de-duplicated readings (``plant, ts, reading``) into the 10-column staged layout."""
+    """Stage de-duplicated readings (``plant, ts, reading``) into the 10-column staged layout.
+
+    ``last_day`` is the latest date of the table; by default it is taken from ``current``. Callers
+    that still hold the parsed deliveries pass ``last_date(parsed)``, which is the same date and
+    needs no de-duplication.
+    """
     d = with_previous(current.select("plant", "ts", "reading"), ["reading"])
     is_dec = F.coalesce(F.col("prev_reading") > F.col("reading"), F.lit(False))
     output = F.when(~is_dec, F.col("reading") - F.col("prev_reading"))
@@ -56,7 +62,7 @@ def stage_readings(
         F.hour("ts").cast("bigint").alias("hour_of_day"),
         "reading",
         is_dec.alias("is_decreasing"),
-        (F.to_date("ts") == last_date(current)).alias("is_last_day"),
+        (F.to_date("ts") == (last_date(current) if last_day is None else last_day)).alias("is_last_day"),
         output.alias("output"),
     ).withColumns(
         {

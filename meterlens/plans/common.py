@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.operators.readings import current_readings, parse_meter_rows
-from meterlens.operators.staging import stage_readings
+from meterlens.operators.staging import last_date, stage_readings
 from meterlens.sources.tables import read_table
 
 
@@ -26,7 +26,8 @@ def current(spark: SparkSession, root: str) -> DataFrame:
 
 def staged(spark: SparkSession, root: str) -> DataFrame:
     """The staged hourly table, computed from the landed rows."""
-    return stage_readings(current(spark, root))
+    rows = meter_rows(spark, root)
+    return stage_readings(current_readings(rows), last_day=last_date(rows))
 
 
 # DuckDB: parsed meter rows (NaN as NULL), then the current reading per plant and hour.
