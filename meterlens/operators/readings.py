@@ -25,12 +25,14 @@ def parse_meter_rows(raw: DataFrame) -> DataFrame:
     """Typed meter rows: ``plant, ts, reading, area, received_at`` for rows whose time parses.
 
     ``ts`` is the wall-clock hour without zone; NaN readings become NULL; plant names are kept
-    exactly as delivered (no trimming or case folding). Repeated deliveries are all kept.
+    exactly as delivered (no trimming or case folding). Repeated deliveries are all kept. The
+    parsed time comes out of a one-element ``explode`` so that the filter on it does not make
+    the optimizer parse every row twice.
     """
     return (
         raw.select(
             "plant",
-            parse_wallclock("ts_text").alias("ts"),
+            F.explode(F.array(parse_wallclock("ts_text"))).alias("ts"),
             nan_to_null("reading").alias("reading"),
             "area",
             "received_at",

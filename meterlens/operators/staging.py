@@ -49,9 +49,8 @@ def stage_readings(
 ) -> DataFrame:
     """Stage de-duplicated readings (``plant, ts, reading``) into the 10-column staged layout.
 
-    ``last_day`` is the latest date of the table; by default it is taken from ``current``. Callers
-    that still hold the parsed deliveries pass ``last_date(parsed)``, which is the same date and
-    needs no de-duplication.
+    ``last_day`` is the latest date of the table; by default it is a scalar subquery over
+    ``current``, whose shuffle Spark shares with the main plan.
     """
     d = with_previous(current.select("plant", "ts", "reading"), ["reading"])
     is_dec = F.coalesce(F.col("prev_reading") > F.col("reading"), F.lit(False))

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.sources import documents as dc
-from meterlens.sources.tables import read_table
+from meterlens.sources.tables import read_table, spread
 
 
 def extract_xml_points(spark: SparkSession, root: str) -> DataFrame:
     """Preview: the first ten points of the first period of the first series of every document."""
-    return dc.preview_points(read_table(spark, root, "market_documents"), limit=10)
+    return dc.preview_points(spread(read_table(spark, root, "market_documents")), limit=10)
 
 
 def extract_all_xml_points(spark: SparkSession, root: str) -> DataFrame:
     """Every point of every series and period of every document, with its instant."""
-    return dc.all_points(read_table(spark, root, "market_documents"))
+    return dc.all_points(spread(read_table(spark, root, "market_documents")))
 
 
 def summarize_xml_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document: payload present, malformed, series count, first period's interval and point count."""
-    return dc.summarize_documents(read_table(spark, root, "market_documents"))
+    return dc.summarize_documents(spread(read_table(spark, root, "market_documents")))

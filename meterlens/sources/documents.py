@@ -39,14 +39,21 @@ RESOLUTION_MINUTES = {"PT60M": 60, "PT15M": 15}
 
 
 def parse_documents(docs: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``doc`` (parsed struct, NULL for empty payloads) and ``is_malformed``."""
+    """Add ``doc`` (parsed struct, NULL for empty or malformed payloads) and ``is_malformed``.
+
+    The parse is the expensive step, and the optimizer would otherwise copy it into every
+    expression that reads the parsed struct; passing it through a one-element ``explode`` makes
+    it a generator output, evaluated once per document.
+    """
     text = F.col(payload)
     present = text.isNotNull() & (F.length(text) > 0)
     parsed = F.when(present, F.from_xml(text, DOCUMENT_SCHEMA, XML_OPTIONS))
-    out = docs.withColumn("doc", parsed)
-    bad = present & (F.col("doc").isNull() | F.col(f"doc.{CORRUPT}").isNotNull())
-    return out.withColumn("is_malformed", bad).withColumn(
-        "doc", F.when(~F.col("is_malformed"), F.col("doc"))
+    out = docs.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+    bad = present & (F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT}").isNotNull())
+    return out.select(
+        *docs.columns,
+        bad.alias("is_malformed"),
+        F.when(~bad, F.col("_parsed")).alias("doc"),
     )
 
 
@@ -71,7 +78,9 @@ def summarize_documents(docs: DataFrame, min_length: int = 100) -> DataFrame:
 
 def preview_points(docs: DataFrame, limit: int | None = 10) -> DataFrame:
     """Points of the first period of the first series of each document, the first ``limit`` only."""
-    p = parse_documents(docs).where(F.col("doc").isNotNull())
+    # No filter on the parsed column: Catalyst would copy the parse into the filter; exploding a
+    # NULL array (malformed, empty or series-less documents) already yields no rows.
+    p = parse_documents(docs)
     period = F.try_element_at(F.try_element_at(F.col("doc.TimeSeries"), F.lit(1))["Period"], F.lit(1))
     points = period["Point"] if limit is None else F.slice(period["Point"], 1, limit)
     e = p.select("doc_id", F.posexplode(points).alias("pos", "pt"))
@@ -85,7 +94,7 @@ def preview_points(docs: DataFrame, limit: int | None = 10) -> DataFrame:
 
 def all_points(docs: DataFrame) -> DataFrame:
     """Every point of every period of every series, with its instant derived from the period start."""
-    p = parse_documents(docs).where(F.col("doc").isNotNull())
+    p = parse_documents(docs)
     s = p.select("doc_id", "area", "document_type", F.posexplode("doc.TimeSeries").alias("si", "series"))
     pr = s.select(
         "doc_id",

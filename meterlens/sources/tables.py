@@ -14,6 +14,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's parallelism when the scan yields fewer partitions.
+
+    For CPU-heavy per-row work (parsing large XML payloads) on a table stored in a few large
+    row groups; a table landed as many files already scans in parallel and is returned as is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace the Parquet table at ``path`` with ``df`` and return the number of rows written.
 
