@@ -7,7 +7,7 @@ area does not concentrate raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions import pct, round_half_up
@@ -16,33 +16,45 @@ from meterlens.operators.staging import last_date
 METRIC_COLUMNS = ["total_hours", "avg_base", "avg_peak", "pct_decreasing", "pct_peak", "day_total"]
 
 
-def _base_output():
-    return F.when(F.col("output").isNotNull() & ~F.col("is_peak"), F.col("output"))
+# Outputs are differences of readings with three decimals; the rounded measures are computed
+# in this decimal type, so that a mean or total ending in exactly 5 at the third decimal rounds
+# the same way whatever the order of summation.
+EXACT = "decimal(18,3)"
 
 
-def _peak_output():
-    return F.when(F.col("is_peak"), F.col("output"))
+def _base_output(exact: bool = False):
+    out = F.col("output").cast(EXACT) if exact else F.col("output")
+    return F.when(F.col("output").isNotNull() & ~F.col("is_peak"), out)
+
+
+def _peak_output(exact: bool = False):
+    out = F.col("output").cast(EXACT) if exact else F.col("output")
+    return F.when(F.col("is_peak"), out)
+
+
+def _rounded(c) -> Column:
+    return round_half_up(c).cast("double")
 
 
 def daily_metrics(staged: DataFrame) -> DataFrame:
     """Per plant and day: hours (masked rows included), base/peak means, shares, day total; 2 places."""
     agg = staged.groupBy("plant", F.to_date("ts").alias("date")).agg(
         F.count(F.lit(1)).alias("total_hours"),
-        F.avg(_base_output()).alias("avg_base"),
-        F.avg(_peak_output()).alias("avg_peak"),
+        F.avg(_base_output(exact=True)).alias("avg_base"),
+        F.avg(_peak_output(exact=True)).alias("avg_peak"),
         F.count_if("is_decreasing").alias("n_dec"),
         F.count_if("is_peak").alias("n_peak"),
-        F.sum("output").alias("day_total"),
+        F.sum(F.col("output").cast(EXACT)).alias("day_total"),
     )
     return agg.select(
         "plant",
         "date",
         "total_hours",
-        round_half_up("avg_base").alias("avg_base"),
-        round_half_up("avg_peak").alias("avg_peak"),
-        round_half_up(pct("n_dec", "total_hours")).alias("pct_decreasing"),
-        round_half_up(pct("n_peak", "total_hours")).alias("pct_peak"),
-        round_half_up("day_total").alias("day_total"),
+        _rounded("avg_base").alias("avg_base"),
+        _rounded("avg_peak").alias("avg_peak"),
+        _rounded(pct("n_dec", "total_hours")).alias("pct_decreasing"),
+        _rounded(pct("n_peak", "total_hours")).alias("pct_peak"),
+        _rounded("day_total").alias("day_total"),
     )
 
 
@@ -52,21 +64,21 @@ def last_day_metrics(staged: DataFrame) -> DataFrame:
     kept = staged.where((F.to_date("ts") == ld) & F.col("output").isNotNull())
     agg = kept.groupBy("plant").agg(
         F.count(F.lit(1)).alias("total_hours"),
-        F.avg(_base_output()).alias("avg_base"),
-        F.avg(_peak_output()).alias("avg_peak"),
+        F.avg(_base_output(exact=True)).alias("avg_base"),
+        F.avg(_peak_output(exact=True)).alias("avg_peak"),
         F.count_if("is_decreasing").alias("n_dec"),
         F.count_if("is_peak").alias("n_peak"),
-        F.sum("output").alias("day_total"),
+        F.sum(F.col("output").cast(EXACT)).alias("day_total"),
     )
     return agg.select(
         "plant",
         ld.alias("date"),
         "total_hours",
-        round_half_up("avg_base").alias("avg_base"),
-        round_half_up(F.coalesce("avg_peak", F.lit(0.0))).alias("avg_peak"),
-        round_half_up(pct("n_dec", "total_hours")).alias("pct_decreasing"),
-        round_half_up(pct("n_peak", "total_hours")).alias("pct_peak"),
-        round_half_up("day_total").alias("day_total"),
+        _rounded("avg_base").alias("avg_base"),
+        F.coalesce(_rounded("avg_peak"), F.lit(0.0)).alias("avg_peak"),
+        _rounded(pct("n_dec", "total_hours")).alias("pct_decreasing"),
+        _rounded(pct("n_peak", "total_hours")).alias("pct_peak"),
+        _rounded("day_total").alias("day_total"),
     )
 
 

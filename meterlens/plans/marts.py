@@ -35,17 +35,42 @@ def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     return mt.daily_metrics(staged(spark, root))
 
 
+def _exact_mean_2(total: str, n: str) -> str:
+    """DuckDB: mean of values given as integer thousandths, rounded half away from zero to 2 places."""
+    return f"CASE WHEN {n} > 0 THEN sign({total}) * ((2 * abs({total}) + 10 * {n}) // (20 * {n})) / 100.0 END"
+
+
+def _exact_sum_2(total: str) -> str:
+    """DuckDB: a total given in integer thousandths, rounded half away from zero to 2 places."""
+    return f"sign({total}) * ((2 * abs({total}) + 10) // 20) / 100.0"
+
+
+# DuckDB: per plant-day sums in integer thousandths, so the rounded figures are exact.
+_DAY_SUMS = """
+  SELECT plant, CAST(ts AS DATE) AS date, count(*) AS total_hours,
+         sum(CASE WHEN output IS NOT NULL AND NOT is_peak THEN CAST(round(output * 1000) AS BIGINT) END) AS sb,
+         count(CASE WHEN output IS NOT NULL AND NOT is_peak THEN 1 END) AS nb,
+         sum(CASE WHEN is_peak THEN CAST(round(output * 1000) AS BIGINT) END) AS sp,
+         count(CASE WHEN is_peak THEN 1 END) AS np,
+         count_if(is_decreasing) AS nd,
+         sum(CAST(round(output * 1000) AS BIGINT)) AS st
+  FROM s"""
+
 DAILY_METRICS_SQL = (
     "WITH "
     + STAGED_CTE
-    + """
-SELECT plant, CAST(ts AS DATE) AS date, count(*) AS total_hours,
-       round(avg(CASE WHEN output IS NOT NULL AND NOT is_peak THEN output END), 2) AS avg_base,
-       round(avg(CASE WHEN is_peak THEN output END), 2) AS avg_peak,
-       round(100.0 * count_if(is_decreasing) / count(*), 2) AS pct_decreasing,
-       round(100.0 * count_if(is_peak) / count(*), 2) AS pct_peak,
-       round(sum(output), 2) AS day_total
-FROM s GROUP BY 1, 2"""
+    + ",\nds AS ("
+    + _DAY_SUMS
+    + """ GROUP BY 1, 2)
+SELECT plant, date, total_hours, """
+    + _exact_mean_2("sb", "nb")
+    + " AS avg_base, "
+    + _exact_mean_2("sp", "np")
+    + """ AS avg_peak,
+       round(100.0 * nd / total_hours, 2) AS pct_decreasing, round(100.0 * np / total_hours, 2) AS pct_peak, """
+    + _exact_sum_2("st")
+    + """ AS day_total
+FROM ds"""
 )
 
 
@@ -56,14 +81,18 @@ def last_day_metrics(spark: SparkSession, root: str) -> DataFrame:
 LAST_DAY_METRICS_SQL = (
     "WITH "
     + STAGED_CTE
-    + """
-SELECT plant, (SELECT d FROM ld) AS date, count(*) AS total_hours,
-       round(avg(CASE WHEN NOT is_peak THEN output END), 2) AS avg_base,
-       round(coalesce(avg(CASE WHEN is_peak THEN output END), 0), 2) AS avg_peak,
-       round(100.0 * count_if(is_decreasing) / count(*), 2) AS pct_decreasing,
-       round(100.0 * count_if(is_peak) / count(*), 2) AS pct_peak,
-       round(sum(output), 2) AS day_total
-FROM s WHERE CAST(ts AS DATE) = (SELECT d FROM ld) AND output IS NOT NULL GROUP BY plant"""
+    + ",\nds AS ("
+    + _DAY_SUMS
+    + """ WHERE CAST(ts AS DATE) = (SELECT d FROM ld) AND output IS NOT NULL GROUP BY 1, 2)
+SELECT plant, date, total_hours, """
+    + _exact_mean_2("sb", "nb")
+    + " AS avg_base, coalesce("
+    + _exact_mean_2("sp", "np")
+    + """, 0) AS avg_peak,
+       round(100.0 * nd / total_hours, 2) AS pct_decreasing, round(100.0 * np / total_hours, 2) AS pct_peak, """
+    + _exact_sum_2("st")
+    + """ AS day_total
+FROM ds"""
 )
 
 
