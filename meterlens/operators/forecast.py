@@ -2,6 +2,8 @@
 
 The model is the mean non-NULL staged output per plant and hour of day (``hourly_averages``).
 The "last date" is always the latest date in the staged data over all plants, never the clock.
+Callers that staged the data themselves pass the date they used (``last_day``), so the plan
+holds one scalar subquery instead of one per step.
 """
 
 from __future__ import annotations
@@ -13,15 +15,20 @@ from meterlens.operators.metrics import historical_kpis, hourly_averages, last_m
 from meterlens.operators.staging import last_date
 
 
+def _last(staged: DataFrame, last_day: Column | None) -> Column:
+    """The given last date, or the latest date of the staged rows as a scalar subquery."""
+    return last_date(staged) if last_day is None else last_day
+
+
 def slot(day: Column, hour: str | Column) -> Column:
     """``timestamp_ntz`` of ``day`` at ``hour``:00."""
     h = F.col(hour) if isinstance(hour, str) else hour
     return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), h.cast("int"), F.lit(0), F.lit(0))
 
 
-def power_forecasts(staged: DataFrame) -> DataFrame:
+def power_forecasts(staged: DataFrame, last_day: Column | None = None) -> DataFrame:
     """Forecast every slot of the last date that has no staged row (masked rows count as present)."""
-    ld = last_date(staged)
+    ld = _last(staged, last_day)
     model = hourly_averages(staged)
     present = staged.where(F.to_date("ts") == ld).select("plant", "ts")
     slots = model.select(
@@ -34,13 +41,13 @@ def power_forecasts(staged: DataFrame) -> DataFrame:
     return slots.join(present, ["plant", "ts"], "left_anti")
 
 
-def forecast_remaining_hours(staged: DataFrame) -> DataFrame:
+def forecast_remaining_hours(staged: DataFrame, last_day: Column | None = None) -> DataFrame:
     """Forecast the hours of the last date after the hour of each plant's last actual output.
 
     The hour comparison ignores the date of the last actual: a plant whose last output was at
     23:00 of an earlier day gets nothing. Hours that already have actual output are excluded.
     """
-    ld = last_date(staged)
+    ld = _last(staged, last_day)
     model = hourly_averages(staged)
     last = last_measurements(staged).select("plant", F.hour("last_ts").alias("_last_hour"))
     actual = staged.where((F.to_date("ts") == ld) & F.col("output").isNotNull()).select("plant", "ts")
@@ -51,13 +58,13 @@ def forecast_remaining_hours(staged: DataFrame) -> DataFrame:
     return rows.join(actual, ["plant", "ts"], "left_anti")
 
 
-def today_power_data(staged: DataFrame) -> DataFrame:
+def today_power_data(staged: DataFrame, last_day: Column | None = None) -> DataFrame:
     """Last-date actual outputs plus forecasts of the remaining hours; one of the two is set."""
-    ld = last_date(staged)
+    ld = _last(staged, last_day)
     actual = staged.where((F.to_date("ts") == ld) & F.col("output").isNotNull()).select(
         "plant", "ts", "hour_of_day", "output", F.lit(None).cast("double").alias("forecast")
     )
-    fc = forecast_remaining_hours(staged).select(
+    fc = forecast_remaining_hours(staged, ld).select(
         "plant", "ts", "hour_of_day", F.lit(None).cast("double").alias("output"), "forecast"
     )
     return actual.unionByName(fc).withColumn("forecast_date", ld)
@@ -70,16 +77,16 @@ def expected_day_total(today: DataFrame) -> DataFrame:
     )
 
 
-def plant_kpis(staged: DataFrame, weighting: str = "row") -> DataFrame:
+def plant_kpis(staged: DataFrame, weighting: str = "row", last_day: Column | None = None) -> DataFrame:
     """Historical KPIs with the expected total of the last day (NULL when the plant has none)."""
     kpis = historical_kpis(staged, weighting)
-    exp = expected_day_total(today_power_data(staged))
+    exp = expected_day_total(today_power_data(staged, last_day))
     return kpis.join(exp, "plant", "left")
 
 
-def next_day_forecast(staged: DataFrame) -> DataFrame:
+def next_day_forecast(staged: DataFrame, last_day: Column | None = None) -> DataFrame:
     """All hours of the day after the last date, from the hour-of-day model."""
-    nd = F.date_add(last_date(staged), 1)
+    nd = F.date_add(_last(staged, last_day), 1)
     return hourly_averages(staged).select(
         "plant",
         slot(nd, "hour_of_day").alias("ts"),

@@ -58,9 +58,9 @@ def daily_metrics(staged: DataFrame) -> DataFrame:
     )
 
 
-def last_day_metrics(staged: DataFrame) -> DataFrame:
+def last_day_metrics(staged: DataFrame, last_day: Column | None = None) -> DataFrame:
     """Metrics of the latest date from rows with actual output only; ``avg_peak`` 0 without peaks."""
-    ld = last_date(staged)
+    ld = last_date(staged) if last_day is None else last_day
     kept = staged.where((F.to_date("ts") == ld) & F.col("output").isNotNull())
     agg = kept.groupBy("plant").agg(
         F.count(F.lit(1)).alias("total_hours"),
@@ -190,9 +190,9 @@ def all_exceptions(staged: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
-def last_day_exceptions(deltas: DataFrame, threshold: float = 50.0) -> DataFrame:
+def last_day_exceptions(deltas: DataFrame, threshold: float = 50.0, last_day: Column | None = None) -> DataFrame:
     """Every raw delta of the latest date, flagged as peak (> threshold) or negative (< 0)."""
-    ld = last_date(deltas)
+    ld = last_date(deltas) if last_day is None else last_day
     return deltas.where((F.to_date("ts") == ld) & F.col("raw_delta").isNotNull()).select(
         F.hour("ts").cast("bigint").alias("hour_of_day"),
         "plant",
@@ -238,17 +238,14 @@ def top_plants_by_output(staged_with_area: DataFrame, k: int = 10) -> DataFrame:
 def rolling_24h_output(staged: DataFrame, hours: int = 24) -> DataFrame:
     """Per row: sum and count of non-NULL output over the plant's trailing ``hours`` (by time).
 
-    The frame is a time range, so gaps shorten it in rows. Each row needs only the previous day of
-    its plant, so rows are windowed per (plant, day) together with a copy of the previous day's rows;
-    no window partition ever holds more than two days of one plant.
+    The frame is a time range, so gaps shorten it in rows. A plant's staged series holds one row
+    per hour, so the window partition per plant is bounded by the hours of its history.
     """
-    secs = F.col("ts").cast("timestamp").cast("long")
-    base = staged.select("plant", "ts", "output").withColumn("_sec", secs)
-    own = base.withColumn("_blk", F.to_date("ts")).withColumn("_own", F.lit(True))
-    spill = base.withColumn("_blk", F.date_add(F.to_date("ts"), 1)).withColumn("_own", F.lit(False))
-    both = own.unionByName(spill)
-    w = Window.partitionBy("plant", "_blk").orderBy("_sec").rangeBetween(-(hours * 3600) + 1, 0)
-    out = both.withColumns(
-        {"output_24h": F.sum("output").over(w), "n_24h": F.count("output").over(w)}
-    ).where(F.col("_own"))
-    return out.select("plant", "ts", "output_24h", F.col("n_24h").cast("bigint").alias("n_24h"))
+    secs = F.unix_seconds(F.col("ts").cast("timestamp"))
+    w = Window.partitionBy("plant").orderBy(secs).rangeBetween(-(hours * 3600) + 1, 0)
+    return staged.select(
+        "plant",
+        "ts",
+        F.sum("output").over(w).alias("output_24h"),
+        F.count("output").over(w).cast("bigint").alias("n_24h"),
+    )

@@ -46,13 +46,16 @@ def stage_readings(
     after: str | None = DEFAULT_CUTOFF,
     threshold: float = PEAK_THRESHOLD,
     last_day: Column | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Stage de-duplicated readings (``plant, ts, reading``) into the 10-column staged layout.
 
     ``last_day`` is the latest date of the table; by default it is a scalar subquery over
-    ``current``, whose shuffle Spark shares with the main plan.
+    ``current``, whose shuffle Spark shares with the main plan. Columns named in ``keep`` (such
+    as ``area``) are carried through after the staged columns, which spares a join back to the
+    current readings.
     """
-    d = with_previous(current.select("plant", "ts", "reading"), ["reading"])
+    d = with_previous(current.select("plant", "ts", "reading", *keep), ["reading"])
     is_dec = F.coalesce(F.col("prev_reading") > F.col("reading"), F.lit(False))
     output = F.when(~is_dec, F.col("reading") - F.col("prev_reading"))
     staged = d.select(
@@ -63,6 +66,7 @@ def stage_readings(
         is_dec.alias("is_decreasing"),
         (F.to_date("ts") == (last_date(current) if last_day is None else last_day)).alias("is_last_day"),
         output.alias("output"),
+        *keep,
     ).withColumns(
         {
             "is_peak": F.coalesce(F.col("output") > F.lit(float(threshold)), F.lit(False)),
@@ -72,4 +76,4 @@ def stage_readings(
     )
     if after is not None:
         staged = staged.where(F.col("ts") > F.lit(after).cast("timestamp_ntz"))
-    return staged.select(*STAGED_COLUMNS)
+    return staged.select(*STAGED_COLUMNS, *keep)

@@ -7,10 +7,10 @@ independent engine over the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from meterlens.operators.readings import current_readings, parse_meter_rows
-from meterlens.operators.staging import stage_readings
+from meterlens.operators.staging import last_date, stage_readings
 from meterlens.sources.tables import read_table
 
 
@@ -29,6 +29,13 @@ def staged(spark: SparkSession, root: str) -> DataFrame:
     return stage_readings(current(spark, root))
 
 
+def staged_with_last(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> tuple[DataFrame, Column]:
+    """The staged table (with ``keep`` columns of the current readings) and the last date it used."""
+    cur = current(spark, root)
+    last = last_date(cur)
+    return stage_readings(cur, last_day=last, keep=keep), last
+
+
 # DuckDB: parsed meter rows (NaN as NULL), then the current reading per plant and hour.
 METER_ROWS_CTE = r"""
 parsed AS (

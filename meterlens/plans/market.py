@@ -9,8 +9,7 @@ from meterlens.operators import market as mk
 from meterlens.operators import metrics as mt
 from meterlens.operators import profiles as pf
 from meterlens.operators.readings import drop_and_rediff
-from meterlens.operators.staging import stage_readings as stage_current
-from meterlens.plans.common import METER_ROWS_CTE, STAGED_CTE, current
+from meterlens.plans.common import METER_ROWS_CTE, STAGED_CTE, current, staged_with_last
 from meterlens.plans.readings import ANALYSIS_BEFORE, CLEAN_CTE
 from meterlens.session import scratch_dir
 from meterlens.sources.market import export_series_csv
@@ -392,8 +391,8 @@ FROM hlp FULL OUTER JOIN pbh ON hlp.area = pbh.area AND hlp.hour_of_day = pbh.ho
 
 
 def plant_market_value(spark: SparkSession, root: str) -> DataFrame:
-    cur = current(spark, root)
-    return pf.plant_market_value(mt.with_area(stage_current(cur), cur), market_series(spark, root))
+    st = staged_with_last(spark, root, keep=("area",))[0]
+    return pf.plant_market_value(st, market_series(spark, root))
 
 
 PLANT_MARKET_VALUE_SQL = (
@@ -414,8 +413,7 @@ FROM m GROUP BY 1, 2"""
 
 
 def area_output_vs_load(spark: SparkSession, root: str) -> DataFrame:
-    cur = current(spark, root)
-    hourly = mt.area_hourly_output(mt.with_area(stage_current(cur), cur))
+    hourly = mt.area_hourly_output(staged_with_last(spark, root, keep=("area",))[0])
     return pf.area_output_vs_load(hourly, market_series(spark, root))
 
 

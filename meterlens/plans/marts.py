@@ -14,8 +14,9 @@ from meterlens.operators import forecast as fc
 from meterlens.operators import metrics as mt
 from meterlens.operators.readings import current_readings as dedupe
 from meterlens.operators.readings import parse_meter_rows, raw_deltas
+from meterlens.operators.staging import last_date
 from meterlens.operators.staging import stage_readings as stage_current
-from meterlens.plans.common import STAGED_CTE, current, staged
+from meterlens.plans.common import STAGED_CTE, current, staged, staged_with_last
 from meterlens.session import scratch_dir
 from meterlens.sources.tables import read_table
 from meterlens.sources.versioned import read_current, write_version
@@ -75,7 +76,8 @@ FROM ds"""
 
 
 def last_day_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return mt.last_day_metrics(staged(spark, root))
+    st, last = staged_with_last(spark, root)
+    return mt.last_day_metrics(st, last)
 
 
 LAST_DAY_METRICS_SQL = (
@@ -177,7 +179,8 @@ LAST_MEASUREMENTS_SQL = "WITH " + STAGED_CTE + LAST_MEASUREMENTS_CTE + "\nSELECT
 
 
 def power_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    return fc.power_forecasts(staged(spark, root))
+    st, last = staged_with_last(spark, root)
+    return fc.power_forecasts(st, last)
 
 
 POWER_FORECASTS_SQL = (
@@ -212,7 +215,8 @@ edt AS (
 
 
 def forecast_remaining_hours(spark: SparkSession, root: str) -> DataFrame:
-    return fc.forecast_remaining_hours(staged(spark, root))
+    st, last = staged_with_last(spark, root)
+    return fc.forecast_remaining_hours(st, last)
 
 
 FORECAST_REMAINING_HOURS_SQL = (
@@ -221,7 +225,8 @@ FORECAST_REMAINING_HOURS_SQL = (
 
 
 def today_power_data(spark: SparkSession, root: str) -> DataFrame:
-    return fc.today_power_data(staged(spark, root))
+    st, last = staged_with_last(spark, root)
+    return fc.today_power_data(st, last)
 
 
 TODAY_POWER_DATA_SQL = (
@@ -230,7 +235,8 @@ TODAY_POWER_DATA_SQL = (
 
 
 def expected_day_total(spark: SparkSession, root: str) -> DataFrame:
-    return fc.expected_day_total(fc.today_power_data(staged(spark, root)))
+    st, last = staged_with_last(spark, root)
+    return fc.expected_day_total(fc.today_power_data(st, last))
 
 
 EXPECTED_DAY_TOTAL_SQL = (
@@ -239,7 +245,8 @@ EXPECTED_DAY_TOTAL_SQL = (
 
 
 def plant_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return fc.plant_kpis(staged(spark, root))
+    st, last = staged_with_last(spark, root)
+    return fc.plant_kpis(st, "row", last)
 
 
 PLANT_KPIS_SQL = (
@@ -255,7 +262,8 @@ PLANT_KPIS_SQL = (
 
 
 def next_day_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return fc.next_day_forecast(staged(spark, root))
+    st, last = staged_with_last(spark, root)
+    return fc.next_day_forecast(st, last)
 
 
 NEXT_DAY_FORECAST_SQL = (
@@ -332,7 +340,7 @@ FROM s WINDOW w AS (PARTITION BY plant ORDER BY ts
 
 def all_exceptions(spark: SparkSession, root: str) -> DataFrame:
     cur = current(spark, root)
-    return mt.all_exceptions(stage_current(cur), raw_deltas(cur.select("plant", "ts", "reading")))
+    return mt.all_exceptions(stage_current(cur, last_day=last_date(cur)), raw_deltas(cur.select("plant", "ts", "reading")))
 
 
 RAW_DELTAS_CTE = """,
@@ -351,7 +359,8 @@ SELECT plant, ts, CAST(hour(ts) AS BIGINT), CAST(ts AS DATE), false, true, raw_d
 
 
 def last_day_exceptions(spark: SparkSession, root: str) -> DataFrame:
-    return mt.last_day_exceptions(raw_deltas(current(spark, root).select("plant", "ts", "reading")))
+    cur = current(spark, root)
+    return mt.last_day_exceptions(raw_deltas(cur.select("plant", "ts", "reading")), last_day=last_date(cur))
 
 
 LAST_DAY_EXCEPTIONS_SQL = (
@@ -366,8 +375,7 @@ FROM rd WHERE raw_delta IS NOT NULL AND CAST(ts AS DATE) = (SELECT max(CAST(ts A
 
 
 def area_hourly_output(spark: SparkSession, root: str) -> DataFrame:
-    cur = current(spark, root)
-    return mt.area_hourly_output(mt.with_area(stage_current(cur), cur))
+    return mt.area_hourly_output(staged_with_last(spark, root, keep=("area",))[0])
 
 
 AREA_HOURLY_CTE = """,
@@ -381,8 +389,7 @@ AREA_HOURLY_OUTPUT_SQL = "WITH " + STAGED_CTE + AREA_HOURLY_CTE + "\nSELECT * FR
 
 
 def top_plants_by_output(spark: SparkSession, root: str) -> DataFrame:
-    cur = current(spark, root)
-    return mt.top_plants_by_output(mt.with_area(stage_current(cur), cur))
+    return mt.top_plants_by_output(staged_with_last(spark, root, keep=("area",))[0])
 
 
 TOP_PLANTS_BY_OUTPUT_SQL = (
@@ -406,14 +413,15 @@ def rebuild(spark: SparkSession, raw: DataFrame, target: str, run_id: str | None
     cur = dedupe(parse_meter_rows(raw))
     counts = [("stage_readings", write_version(stage_current(cur), target, "stage_readings", run))]
     st = read_current(spark, target, "stage_readings")
+    last = last_date(st)
     deltas = raw_deltas(dedupe(parse_meter_rows(raw)).select("plant", "ts", "reading"))
     marts_out = {
         "daily_metrics": mt.daily_metrics(st),
-        "last_day_metrics": mt.last_day_metrics(st),
+        "last_day_metrics": mt.last_day_metrics(st, last),
         "all_exceptions": mt.all_exceptions(st, deltas),
-        "power_forecasts": fc.power_forecasts(st),
-        "today_power_data": fc.today_power_data(st),
-        "plant_kpis": fc.plant_kpis(st),
+        "power_forecasts": fc.power_forecasts(st, last),
+        "today_power_data": fc.today_power_data(st, last),
+        "plant_kpis": fc.plant_kpis(st, "row", last),
     }
     for name, df in marts_out.items():
         counts.append((name, write_version(df, target, name, run)))

@@ -79,10 +79,9 @@ MEAN_OUTPUT_SQL = "WITH " + METER_ROWS_CTE + _BOUNDED_DELTAS_CTE + "\nSELECT * F
 
 
 def deviation_flow(spark: SparkSession, root: str) -> DataFrame:
-    """The deviation job: land raw readings, then replace the mean-output and daily-deviation tables."""
+    """The deviation job: read the raw readings table, replace the mean-output and daily-deviation tables."""
     base = scratch_dir(spark, "deviation_flow")
-    load_rows(read_table(spark, root, "meter_readings"), f"{base}/raw_readings", f"{base}/quarantine")
-    cur = rd.current_readings(spark.read.parquet(f"{base}/raw_readings"))
+    cur = current(spark, root)
     deltas = rd.raw_deltas(cur.select("plant", "ts", "reading"))
     ql.mean_output(deltas, FLOW_AFTER, FLOW_BEFORE).write.mode("overwrite").parquet(f"{base}/mean_output")
     ql.daily_deviation(deltas, FLOW_AFTER, FLOW_BEFORE).write.mode("overwrite").parquet(f"{base}/daily_deviation")

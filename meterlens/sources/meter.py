@@ -62,8 +62,9 @@ def load_meter_readings(landed: DataFrame, target: str, quarantine_path: str) ->
     """Replace the raw readings table at ``target`` and the quarantine table, and report the counts.
 
     Rows whose time does not parse are set aside with ``reason = 'bad_timestamp'``; the others are
-    typed (wall-clock ``ts``, NaN reading as NULL) and all kept, repeats included. Both tables are
-    written from one tagged scan, and the counts come from observations on the writes themselves.
+    typed (wall-clock ``ts``, NaN reading as NULL) and all kept, repeats included. The tagged rows
+    are kept in executor memory (spilling to local disk) for the two writes, so the landed files are
+    scanned and parsed once, and the counts come from observations on the writes themselves.
     """
     tagged = bind_by_name(landed).withColumn("_ts", parse_wallclock("ts_text"))
     good = tagged.where(F.col("_ts").isNotNull()).select(
@@ -73,6 +74,10 @@ def load_meter_readings(landed: DataFrame, target: str, quarantine_path: str) ->
         "ts_text", "plant", "reading", "area", "received_at", reject_reason().alias("reason")
     )
     ok_obs, bad_obs = Observation("loaded"), Observation("rejected")
-    good.to(RAW_SCHEMA).observe(ok_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(target)
-    bad.observe(bad_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(quarantine_path)
+    tagged.persist()
+    try:
+        good.to(RAW_SCHEMA).observe(ok_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(target)
+        bad.observe(bad_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        tagged.unpersist()
     return LoadReport(loaded=int(ok_obs.get["n"]), rejected=int(bad_obs.get["n"]))
