@@ -2,6 +2,7 @@
 
 from meterlens.functions.columns import (
     MARKET_TZ,
+    hour_start,
     local_date,
     local_hour,
     nan_to_null,
@@ -9,11 +10,13 @@ from meterlens.functions.columns import (
     parse_wallclock,
     pct,
     round_half_up,
+    wallclock_seconds,
     wallclock_to_instant,
 )
 
 __all__ = [
     "MARKET_TZ",
+    "hour_start",
     "local_date",
     "local_hour",
     "nan_to_null",
@@ -21,5 +24,6 @@ __all__ = [
     "parse_wallclock",
     "pct",
     "round_half_up",
+    "wallclock_seconds",
     "wallclock_to_instant",
 ]

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.functions import MARKET_TZ, local_date, local_hour, pct
+from meterlens.functions import MARKET_TZ, hour_start, local_date, local_hour, pct
 from meterlens.operators.series import with_previous
 
 # Production-type codes and their labels. Labels are not unique (two codes each for Nuclear and
@@ -118,7 +118,7 @@ def load_gaps(series: DataFrame, slot_minutes: int = 15) -> DataFrame:
 
 def load_hourly(series: DataFrame) -> DataFrame:
     """Hourly mean load per area from quarter-hour values (hour = instant truncated to the hour)."""
-    return of_kind(series, "load").groupBy("area", F.date_trunc("hour", "ts").alias("hour")).agg(
+    return of_kind(series, "load").groupBy("area", hour_start("ts").alias("hour")).agg(
         F.avg("value").alias("load_mw"), F.count(F.lit(1)).alias("n_slots")
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.functions import pct, round_half_up
+from meterlens.functions import pct, round_half_up, wallclock_seconds
 from meterlens.operators.staging import last_date
 
 METRIC_COLUMNS = ["total_hours", "avg_base", "avg_peak", "pct_decreasing", "pct_peak", "day_total"]
@@ -241,8 +241,7 @@ def rolling_24h_output(staged: DataFrame, hours: int = 24) -> DataFrame:
     The frame is a time range, so gaps shorten it in rows. A plant's staged series holds one row
     per hour, so the window partition per plant is bounded by the hours of its history.
     """
-    secs = F.unix_seconds(F.col("ts").cast("timestamp"))
-    w = Window.partitionBy("plant").orderBy(secs).rangeBetween(-(hours * 3600) + 1, 0)
+    w = Window.partitionBy("plant").orderBy(wallclock_seconds("ts")).rangeBetween(-(hours * 3600) + 1, 0)
     return staged.select(
         "plant",
         "ts",

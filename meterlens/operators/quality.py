@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.functions import pct, wallclock_to_instant
+from meterlens.functions import pct, wallclock_seconds, wallclock_to_instant
 from meterlens.operators.series import with_previous
 
 HOUR_SECONDS = 3600
@@ -38,7 +38,7 @@ def quality_summary(current: DataFrame, threshold: float = 50.0) -> DataFrame:
 def reading_gaps(current: DataFrame) -> DataFrame:
     """Interior runs of missing hours per plant: first and last missing hour and their count."""
     d = with_previous(current.select("plant", "ts", F.col("ts").alias("_t")), ["_t"])
-    gap_hours = (F.col("ts").cast("timestamp").cast("long") - F.col("prev__t").cast("timestamp").cast("long")) / HOUR_SECONDS
+    gap_hours = (wallclock_seconds("ts") - wallclock_seconds("prev__t")) / HOUR_SECONDS
     g = d.where(F.col("prev__t").isNotNull()).withColumn("_h", gap_hours.cast("bigint")).where(F.col("_h") > 1)
     return g.select(
         "plant",

@@ -98,7 +98,7 @@ class MeterStream:
         # Every staged row of the bucket is kept with its flag, so a bucket whose last peak is
         # withdrawn still gets its partition replaced; readers keep the peaks.
         self._replace("alerts", with_area.select("plant", "ts", "area", "output", "is_peak", "bucket"))
-        hourly = F.window(F.col("ts").cast("timestamp"), "1 hour").start.cast("timestamp_ntz")
+        hourly = F.window("ts", "1 hour").start
         parts = with_area.groupBy("bucket", "area", hourly.alias("ts")).agg(
             F.sum("output").alias("output"),
             F.count_distinct("plant").alias("n_plants"),

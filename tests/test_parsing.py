@@ -64,3 +64,35 @@ def test_generated_texts(spark, texts):
 def test_nan_becomes_null(spark):
     df = spark.createDataFrame([(float("nan"),), (None,), (1.5,)], "x double")
     assert [r.y for r in df.select(nan_to_null("x").alias("y")).collect()] == [None, None, 1.5]
+
+
+def test_independent_of_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from meterlens.functions import local_date, local_hour, wallclock_seconds, wallclock_to_instant
+
+    texts = ["31.3.2024 2:30", "27.10.2024 2:30", "5.1.2024 7:00", "31.02.2024 1:00"]
+
+    def run():
+        df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_wallclock("t").alias("w"))
+        inst = wallclock_to_instant("w")
+        return sorted(
+            (str(r.w), r.e, r.s, r.h, str(r.d))
+            for r in df.select(
+                "w",
+                F.unix_seconds(inst).alias("e"),
+                wallclock_seconds("w").alias("s"),
+                local_hour(inst).alias("h"),
+                local_date(inst).alias("d"),
+            ).collect()
+        )
+
+    on_utc = run()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        on_berlin = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert on_utc == on_berlin
+    assert ("2024-03-31 02:30:00", 1711848600, 1711852200, 3, "2024-03-31") in on_utc
