@@ -7,6 +7,7 @@ Every function takes ``(spark, root)`` and returns the result DataFrame. Constan
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -406,25 +407,34 @@ SELECT area, CAST(rank AS INTEGER) AS rank, plant, total, n_hours FROM k WHERE r
 def rebuild(spark: SparkSession, raw: DataFrame, target: str, run_id: str | None = None) -> DataFrame:
     """Rebuild the staged table and the six marts under ``target`` from landed meter rows.
 
-    The staged table is written first and every mart reads it back, so the window pass and the
-    de-duplication run once. Returns ``table_name, row_count`` per written table.
+    The current readings are kept in executor memory (spilling to disk, recomputed from the
+    landed files if an executor is lost) for the two uses in the run: the staged table and the
+    negative raw deltas of the exception mart. The staged table is written first and every mart
+    reads it back; the six mart writes run as concurrent jobs. Returns ``table_name, row_count``
+    per written table.
     """
     run = run_id or uuid.uuid4().hex[:12]
-    cur = dedupe(parse_meter_rows(raw))
-    counts = [("stage_readings", write_version(stage_current(cur), target, "stage_readings", run))]
-    st = read_current(spark, target, "stage_readings")
-    last = last_date(st)
-    deltas = raw_deltas(dedupe(parse_meter_rows(raw)).select("plant", "ts", "reading"))
-    marts_out = {
-        "daily_metrics": mt.daily_metrics(st),
-        "last_day_metrics": mt.last_day_metrics(st, last),
-        "all_exceptions": mt.all_exceptions(st, deltas),
-        "power_forecasts": fc.power_forecasts(st, last),
-        "today_power_data": fc.today_power_data(st, last),
-        "plant_kpis": fc.plant_kpis(st, "row", last),
-    }
-    for name, df in marts_out.items():
-        counts.append((name, write_version(df, target, name, run)))
+    cur = dedupe(parse_meter_rows(raw)).persist()
+    try:
+        counts = [("stage_readings", write_version(stage_current(cur), target, "stage_readings", run))]
+        st = read_current(spark, target, "stage_readings")
+        last = last_date(st)
+        deltas = raw_deltas(cur.select("plant", "ts", "reading"))
+        marts_out = {
+            "daily_metrics": mt.daily_metrics(st),
+            "last_day_metrics": mt.last_day_metrics(st, last),
+            "all_exceptions": mt.all_exceptions(st, deltas),
+            "power_forecasts": fc.power_forecasts(st, last),
+            "today_power_data": fc.today_power_data(st, last),
+            "plant_kpis": fc.plant_kpis(st, "row", last),
+        }
+        # The marts are independent of each other; their jobs are submitted together so the
+        # cluster runs them side by side instead of leaving slots idle between small jobs.
+        with ThreadPoolExecutor(max_workers=len(marts_out)) as pool:
+            futures = {name: pool.submit(write_version, df, target, name, run) for name, df in marts_out.items()}
+            counts.extend((name, fut.result()) for name, fut in futures.items())
+    finally:
+        cur.unpersist()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
