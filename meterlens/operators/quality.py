@@ -101,6 +101,24 @@ def distinct_plants_approx(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def meter_restarts(current: DataFrame, fraction: float = 0.01) -> DataFrame:
+    """Hours where a plant's meter restarted: the reading falls to below ``fraction`` of the previous one.
+
+    A restart is not a measurement error like a single falling reading: the counter starts again
+    near zero and keeps counting from there, so every later reading stays below the old level.
+    Each restart gives one row with the readings before and after and the level lost.
+    """
+    d = with_previous(current.select("plant", "ts", "reading"), ["reading"])
+    hit = (F.col("prev_reading") > 0) & (F.col("reading") >= 0) & (F.col("reading") < F.col("prev_reading") * fraction)
+    return d.where(hit).select(
+        "plant",
+        "ts",
+        F.col("prev_reading").alias("reading_before"),
+        F.col("reading").alias("reading_after"),
+        (F.col("prev_reading") - F.col("reading")).alias("level_lost"),
+    )
+
+
 def rank_peaks(clean: DataFrame, threshold: float = 50.0) -> DataFrame:
     """Each plant's peak rows (output > threshold) by descending output, ties by time, ranked from 0."""
     w = Window.partitionBy("plant").orderBy(F.col("output").desc(), F.col("ts").asc())

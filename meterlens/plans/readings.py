@@ -164,6 +164,21 @@ FROM clean WHERE output > 50"""
 )
 
 
+def meter_restarts(spark: SparkSession, root: str) -> DataFrame:
+    """Hours where a meter restarted near zero, with the level it lost."""
+    return ql.meter_restarts(current(spark, root))
+
+
+METER_RESTARTS_SQL = (
+    "WITH "
+    + METER_ROWS_CTE
+    + """,
+p AS (SELECT plant, ts, reading, lag(reading) OVER (PARTITION BY plant ORDER BY ts) AS prev FROM r)
+SELECT plant, ts, prev AS reading_before, reading AS reading_after, prev - reading AS level_lost
+FROM p WHERE prev > 0 AND reading >= 0 AND reading < prev * 0.01"""
+)
+
+
 def readings_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return ql.quality_summary(current(spark, root))
 

@@ -141,3 +141,11 @@ def test_no_double_drop_gives_no_context(spark):
     rows = [("C", "01.01.2024 00:00", 1.0), ("C", "01.01.2024 01:00", 2.0)]
     cur = rd.current_readings(rd.parse_meter_rows(landed(spark, rows)))
     assert rd.anomaly_context(cur, rd.consecutive_drops(cur, None), 3, None).count() == 0
+
+
+def test_meter_restarts(spark):
+    rows = [("R", "01.01.2024 00:00", 5000.0), ("R", "01.01.2024 01:00", 5050.0), ("R", "01.01.2024 02:00", 3.0),
+            ("R", "01.01.2024 03:00", 60.0), ("S", "01.01.2024 00:00", 900.0), ("S", "01.01.2024 01:00", 850.0)]
+    cur = rd.current_readings(rd.parse_meter_rows(landed(spark, rows)))
+    got = [(r.plant, r.ts, r.reading_before, r.reading_after, r.level_lost) for r in ql.meter_restarts(cur).collect()]
+    assert got == [("R", ts("01.01.2024 02:00"), 5050.0, 3.0, 5047.0)]
