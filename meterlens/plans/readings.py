@@ -16,7 +16,7 @@ from meterlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Time bounds of the deviation flow and of the notebook analysis (exclusive).
+# Time bounds (exclusive) of the deviation job and of the drop-once cleaning used by the analyses.
 FLOW_AFTER = "2024-01-01 00:00:00"
 FLOW_BEFORE = "2024-02-11 01:00:00"
 ANALYSIS_BEFORE = "2024-02-11 00:00:00"

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-import xml_reference as ref
+import xml_stdlib as ref
 from meterlens.sources import documents as dc
 
 # Made-up market documents for the test: default namespace, prefixed namespace, no namespace,

@@ -1,4 +1,4 @@
-"""The staged marts and the notebook cleaning on a small hand-checked fixture."""
+"""The staged marts, the drop-once cleaning and the deviation job on a small hand-checked fixture."""
 
 import datetime as dt
 
