@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meterlens.operators.readings import current_readings, parse_meter_rows
-from meterlens.session import scratch_dir
+from meterlens.session import remove_own_folder, scratch_dir
 from meterlens.sources.meter import RAW_SCHEMA
 from meterlens.sources.tables import read_table
 from meterlens.streaming.meter_stream import bucket_of
@@ -66,6 +66,7 @@ class KeyedReadings:
                 .partitionBy("bucket")
                 .parquet(f"{self.path}/table")
             )
+            remove_own_folder(self.spark, work)
         self.spark.createDataFrame([(str(batch_id),)], "value string").write.mode("overwrite").text(
             f"{self.path}/_progress/batch={batch_id}"
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,6 +15,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """Full scan of a table registered in the session catalog (``database.table`` or ``table``)."""
+    return spark.table(name)
+
+
+def overwrite_table(df: DataFrame, name: str, schema: StructType | None = None) -> int:
+    """Replace catalog table ``name`` with ``df`` and return the number of rows written.
+
+    The database is created when absent, ``schema`` (if given) is applied by column name with
+    ``DataFrame.to`` so that a frame with extra, missing or reordered columns fails or is aligned
+    before anything is written, and the row count is observed during the write.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    out = df.to(schema) if schema is not None else df
+    obs = Observation()
+    out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet").saveAsTable(name)
+    return int(obs.get["rows"])
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's parallelism when the scan yields fewer partitions.
 

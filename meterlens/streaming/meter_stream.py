@@ -27,6 +27,7 @@ from meterlens.functions import nan_to_null, parse_wallclock, wallclock_to_insta
 from meterlens.operators.metrics import daily_metrics
 from meterlens.operators.readings import current_readings
 from meterlens.operators.staging import DEFAULT_CUTOFF, STAGED_COLUMNS, last_date, stage_readings
+from meterlens.session import remove_own_folder
 from meterlens.sources.meter import LANDED_SCHEMA, RAW_SCHEMA
 
 LATE_HOURS = 48.0
@@ -105,6 +106,7 @@ class MeterStream:
             F.count_if("is_peak").alias("n_peak"),
         )
         self._replace("area_parts", parts)
+        remove_own_folder(self.spark, work)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         try:

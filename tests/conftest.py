@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -15,6 +16,7 @@ def spark():
             "spark.ui.enabled": "false",
             "spark.driver.memory": "8g",
             "spark.sql.execution.arrow.pyspark.enabled": "true",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="meterlens-warehouse-"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
