@@ -74,7 +74,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     Used for work copies that only served to cut lineage inside one step; never for paths that
     came from arguments, settings or the data.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    except Exception:
+        # Without a local JVM gateway (Spark Connect) the work copy is left in place.
+        return
     fs.delete(hadoop_path, True)

@@ -45,8 +45,13 @@ def spread(df: DataFrame) -> DataFrame:
     For CPU-heavy per-row work (parsing large XML payloads) on a table stored in a few large
     row groups; a table landed as many files already scans in parallel and is returned as is.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan's own split.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
 
