@@ -41,6 +41,30 @@ def last_date(df: DataFrame, ts: str = "ts"):
     return df.agg(F.max(F.to_date(ts))).scalar()
 
 
+def flag_decreasing(readings: DataFrame) -> DataFrame:
+    """Add ``prev_reading`` and ``is_decreasing``: the previous reading of the plant is strictly greater.
+
+    The first row of a plant and rows with a NULL on either side are not decreasing.
+    """
+    d = with_previous(readings, ["reading"])
+    return d.withColumn("is_decreasing", F.coalesce(F.col("prev_reading") > F.col("reading"), F.lit(False)))
+
+
+def masked_deltas(flagged: DataFrame) -> DataFrame:
+    """Add ``output``: reading minus previous reading, NULL on decreasing rows (needs ``flag_decreasing``).
+
+    The next row is still differenced against the bad reading, so a rebound after a drop shows a
+    large output; that is the staged definition of hourly output.
+    """
+    return flagged.withColumn("output", F.when(~F.col("is_decreasing"), F.col("reading") - F.col("prev_reading")))
+
+
+def flag_last_day(df: DataFrame, last_day: Column | None = None, ts: str = "ts") -> DataFrame:
+    """Add ``is_last_day``: the row falls on the latest date of the whole frame (over all plants)."""
+    day = last_date(df, ts) if last_day is None else last_day
+    return df.withColumn("is_last_day", F.to_date(ts) == day)
+
+
 def stage_readings(
     current: DataFrame,
     after: str | None = DEFAULT_CUTOFF,
@@ -55,17 +79,16 @@ def stage_readings(
     as ``area``) are carried through after the staged columns, which spares a join back to the
     current readings.
     """
-    d = with_previous(current.select("plant", "ts", "reading", *keep), ["reading"])
-    is_dec = F.coalesce(F.col("prev_reading") > F.col("reading"), F.lit(False))
-    output = F.when(~is_dec, F.col("reading") - F.col("prev_reading"))
+    d = masked_deltas(flag_decreasing(current.select("plant", "ts", "reading", *keep)))
+    d = flag_last_day(d, last_date(current) if last_day is None else last_day)
     staged = d.select(
         "plant",
         "ts",
         F.hour("ts").cast("bigint").alias("hour_of_day"),
         "reading",
-        is_dec.alias("is_decreasing"),
-        (F.to_date("ts") == (last_date(current) if last_day is None else last_day)).alias("is_last_day"),
-        output.alias("output"),
+        "is_decreasing",
+        "is_last_day",
+        "output",
         *keep,
     ).withColumns(
         {

@@ -75,6 +75,13 @@ def read_market_csv(spark: SparkSession, paths: list[str] | str, value_col: str,
     return feed_series(raw, kind, value_col)
 
 
+def read_market_series(spark: SparkSession, paths: list[str] | str, kind: str) -> DataFrame:
+    """Read landed price, load or generation CSV files (``kind``) as long rows with instants."""
+    if kind not in FEEDS:
+        raise ValueError(f"kind must be one of {sorted(FEEDS)}")
+    return read_market_csv(spark, paths, FEEDS[kind][1], kind)
+
+
 def export_series_csv(series: DataFrame, path: str) -> DataFrame:
     """Write every (kind, area, psr_type) series as headed CSV in its own folder.
 
@@ -83,18 +90,25 @@ def export_series_csv(series: DataFrame, path: str) -> DataFrame:
     Returns the rows per written series as read back from the files.
     """
     spark = series.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            series.select("kind", "area", "psr_type", "generation_type", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("ts"), "value")
-            .repartition("kind", "area", "psr_type")
-            .write.mode("overwrite")
-            .partitionBy("kind", "area", "psr_type")
-            .option("header", True)
-            .csv(path)
+    # Rows are spread by series and day, so a long series of a busy area is written by many
+    # tasks (one file per day in its folder) rather than by one.
+    (
+        series.select(
+            "kind",
+            "area",
+            "psr_type",
+            "generation_type",
+            F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("ts"),
+            "value",
+            F.to_date("ts").alias("_day"),
         )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        .repartition("kind", "area", "psr_type", "_day")
+        .drop("_day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("kind", "area", "psr_type")
+        .option("header", True)
+        .csv(path)
+    )
     back = spark.read.option("header", True).csv(path)
     return back.groupBy("kind", "area", "psr_type").agg(F.count(F.lit(1)).alias("n_rows"))

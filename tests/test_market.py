@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlens.operators import market as mk
 from meterlens.plans.market import market_series
-from meterlens.sources.market import export_series_csv, load_market_series
+from meterlens.sources.market import export_series_csv, load_market_series, read_market_series
 
 
 def test_same_instant_two_offsets_counts_once(spark):
@@ -50,3 +50,11 @@ def test_labels_keyed_by_code(spark):
     df = spark.createDataFrame([("B13",), ("B14",), ("B99",)], "code string")
     got = [r.label for r in df.select(mk.psr_label("code").alias("label")).collect()]
     assert got == ["Nuclear", "Nuclear", None]
+
+
+def test_read_market_series_csv(spark):
+    folder = tempfile.mkdtemp(prefix="meterlens-prices-")
+    with open(os.path.join(folder, "prices.csv"), "w") as f:
+        f.write("area,price_eur_mwh,timestamp_unused,ts_text\nX,-2.5,,2024-01-01 00:00:00+01:00\nX,3.0,,not a time\n")
+    rows = read_market_series(spark, folder, "price").collect()
+    assert len(rows) == 1 and rows[0].value == -2.5 and rows[0].kind == "price"
