@@ -90,8 +90,8 @@ def export_series_csv(series: DataFrame, path: str) -> DataFrame:
     Returns the rows per written series as read back from the files.
     """
     spark = series.sparkSession
-    # Rows are spread by series and day, so a long series of a busy area is written by many
-    # tasks (one file per day in its folder) rather than by one.
+    # One writer task and one file per series: a series is one area's feed of one kind and type
+    # at hourly or quarter-hourly resolution, so its size is set by the time span it covers.
     (
         series.select(
             "kind",
@@ -100,10 +100,8 @@ def export_series_csv(series: DataFrame, path: str) -> DataFrame:
             "generation_type",
             F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("ts"),
             "value",
-            F.to_date("ts").alias("_day"),
         )
-        .repartition("kind", "area", "psr_type", "_day")
-        .drop("_day")
+        .repartition("kind", "area", "psr_type")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("kind", "area", "psr_type")
