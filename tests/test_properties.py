@@ -86,14 +86,15 @@ def test_current_readings_rule_and_idempotence(spark):
     assert sorted(again.collect()) == sorted(cur.collect())
 
 
-def test_quantiles_and_distinct_estimates(spark, data_dir):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_quantiles_and_distinct_estimates(spark, data_dir, dataset):
     import os
 
     import numpy as np
 
     from meterlens.plans.common import meter_rows, staged
 
-    root = os.path.join(data_dir, "sf0.01")
+    root = os.path.join(data_dir, dataset)
     st_df = staged(spark, root)
     exact = {}
     for r in st_df.where("output IS NOT NULL").groupBy("plant").agg(F.sort_array(F.collect_list("output")).alias("v")).collect():
