@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.operators.metrics import historical_kpis, hourly_averages, last_measurements
+from meterlens.operators.metrics import historical_kpis, hourly_averages
 from meterlens.operators.staging import last_date
 
 
@@ -26,19 +26,38 @@ def slot(day: Column, hour: str | Column) -> Column:
     return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), h.cast("int"), F.lit(0), F.lit(0))
 
 
+def hour_profile(staged: DataFrame, last_day: Column) -> DataFrame:
+    """Per plant and hour of day: the forecast model and what the last day already holds.
+
+    One aggregation gives ``avg_output`` and ``sample_count`` over non-NULL outputs, whether the
+    last day has a staged row (``present_on_last``, masked rows included) or an actual output
+    (``actual_on_last``) at that hour, and a window over the plant's at most 24 rows adds the hour
+    of its latest actual output on any date (``last_hour``).
+    """
+    on_last = F.to_date("ts") == last_day
+    has_output = F.col("output").isNotNull()
+    prof = staged.groupBy("plant", "hour_of_day").agg(
+        F.avg("output").alias("avg_output"),
+        F.count("output").alias("sample_count"),
+        F.max(on_last).alias("present_on_last"),
+        F.max(on_last & has_output).alias("actual_on_last"),
+        F.max(F.when(has_output, F.col("ts"))).alias("_last_ts"),
+    )
+    last = F.max("_last_ts").over(Window.partitionBy("plant"))
+    return prof.withColumn("last_hour", F.hour(last)).drop("_last_ts")
+
+
 def power_forecasts(staged: DataFrame, last_day: Column | None = None) -> DataFrame:
     """Forecast every slot of the last date that has no staged row (masked rows count as present)."""
     ld = _last(staged, last_day)
-    model = hourly_averages(staged)
-    present = staged.where(F.to_date("ts") == ld).select("plant", "ts")
-    slots = model.select(
+    prof = hour_profile(staged, ld).where((F.col("sample_count") > 0) & ~F.col("present_on_last"))
+    return prof.select(
         "plant",
         slot(ld, "hour_of_day").alias("ts"),
         "hour_of_day",
         F.col("avg_output").alias("forecast"),
         F.lit(True).alias("is_forecast"),
     )
-    return slots.join(present, ["plant", "ts"], "left_anti")
 
 
 def forecast_remaining_hours(staged: DataFrame, last_day: Column | None = None) -> DataFrame:
@@ -48,14 +67,10 @@ def forecast_remaining_hours(staged: DataFrame, last_day: Column | None = None)
     23:00 of an earlier day gets nothing. Hours that already have actual output are excluded.
     """
     ld = _last(staged, last_day)
-    model = hourly_averages(staged)
-    last = last_measurements(staged).select("plant", F.hour("last_ts").alias("_last_hour"))
-    actual = staged.where((F.to_date("ts") == ld) & F.col("output").isNotNull()).select("plant", "ts")
-    cand = model.join(last, "plant", "inner").where(F.col("hour_of_day") > F.col("_last_hour"))
-    rows = cand.select(
-        "plant", slot(ld, "hour_of_day").alias("ts"), "hour_of_day", F.col("avg_output").alias("forecast")
+    prof = hour_profile(staged, ld).where(
+        (F.col("sample_count") > 0) & (F.col("hour_of_day") > F.col("last_hour")) & ~F.col("actual_on_last")
     )
-    return rows.join(actual, ["plant", "ts"], "left_anti")
+    return prof.select("plant", slot(ld, "hour_of_day").alias("ts"), "hour_of_day", F.col("avg_output").alias("forecast"))
 
 
 def today_power_data(staged: DataFrame, last_day: Column | None = None) -> DataFrame:
