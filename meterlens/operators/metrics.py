@@ -102,36 +102,48 @@ def historical_kpis(staged: DataFrame, weighting: str = "row") -> DataFrame:
 
     ``weighting='row'`` weighs every day by its row count, which is what joining each hourly row
     to its day's totals and averaging gives: ``avg_daily_total = sum(n*T)/sum(n)`` over days with a
-    total, ``pct_peak = 100*sum(n*p)/sum(n^2)``. The fan-out join itself is never built; the two
-    aggregation levels give the same numbers. ``weighting='day'`` weighs days equally.
+    total, ``pct_peak = 100*sum(n*p)/sum(n^2)``. The fan-out join itself is never built: one
+    aggregation per plant-day also keeps the base and peak sums and counts, and one aggregation
+    per plant combines the days, so the plan has two aggregations and no join.
+    ``weighting='day'`` weighs days equally.
     """
     if weighting not in ("row", "day"):
         raise ValueError("weighting must be 'row' or 'day'")
-    hist = staged.where(~F.col("is_last_day"))
-    hourly = hist.groupBy("plant").agg(
-        F.avg(_base_output()).alias("avg_base"),
-        F.avg(_peak_output()).alias("avg_peak"),
+    days = (
+        staged.where(~F.col("is_last_day"))
+        .groupBy("plant", F.to_date("ts").alias("date"))
+        .agg(
+            F.sum("output").alias("day_total"),
+            F.count_if("is_peak").alias("n_peak"),
+            F.count_if("is_decreasing").alias("n_decreasing"),
+            F.count(F.lit(1)).alias("n_hours"),
+            F.sum(_base_output()).alias("_sb"),
+            F.count(_base_output()).alias("_nb"),
+            F.sum(_peak_output()).alias("_sp"),
+            F.count(_peak_output()).alias("_np"),
+        )
     )
-    days = daily_totals(staged)
     n = F.col("n_hours").cast("double")
+    means = [
+        F.try_divide(F.sum("_sb"), F.sum("_nb")).alias("avg_base"),
+        F.try_divide(F.sum("_sp"), F.sum("_np")).alias("avg_peak"),
+    ]
     if weighting == "row":
-        per_plant = days.groupBy("plant").agg(
+        rest = [
             F.try_divide(
                 F.sum(F.when(F.col("day_total").isNotNull(), n * F.col("day_total"))),
                 F.sum(F.when(F.col("day_total").isNotNull(), n)),
             ).alias("avg_daily_total"),
             pct(F.sum(n * F.col("n_peak")), F.sum(n * n)).alias("pct_peak"),
             pct(F.sum(n * F.col("n_decreasing")), F.sum(n * n)).alias("pct_decreasing"),
-        )
+        ]
     else:
-        per_plant = days.groupBy("plant").agg(
+        rest = [
             F.avg("day_total").alias("avg_daily_total"),
             pct(F.sum("n_peak"), F.sum("n_hours")).alias("pct_peak"),
             pct(F.sum("n_decreasing"), F.sum("n_hours")).alias("pct_decreasing"),
-        )
-    return hourly.join(per_plant, "plant", "inner").select(
-        "plant", "avg_base", "avg_peak", "avg_daily_total", "pct_peak", "pct_decreasing"
-    )
+        ]
+    return days.groupBy("plant").agg(*means, *rest)
 
 
 def incomplete_days(daily: DataFrame, expected: int = 24) -> DataFrame:
