@@ -12,6 +12,7 @@ from meterlens.sources.market import export_series_csv, load_market_series, read
 
 
 def test_same_instant_two_offsets_counts_once(spark):
+    # Made-up feed rows for the test: one instant written with two offsets, one bad time.
     prices = spark.createDataFrame(
         [("2024-01-01 01:00:00+01:00", 10.0, "X"), ("2024-01-01 00:00:00+00:00", 10.0, "X"), ("bad", 1.0, "X")],
         "ts_text string, price_eur_mwh double, area string",
@@ -54,6 +55,7 @@ def test_labels_keyed_by_code(spark):
 
 def test_read_market_series_csv(spark):
     folder = tempfile.mkdtemp(prefix="meterlens-prices-")
+    # Made-up price rows for the test, one with a time that does not parse.
     with open(os.path.join(folder, "prices.csv"), "w") as f:
         f.write("area,price_eur_mwh,timestamp_unused,ts_text\nX,-2.5,,2024-01-01 00:00:00+01:00\nX,3.0,,not a time\n")
     rows = read_market_series(spark, folder, "price").collect()

@@ -68,6 +68,8 @@ def test_results_ignore_input_order(spark):
 def test_current_readings_rule_and_idempotence(spark):
     t = dt.datetime(2024, 1, 2)
     later = t + dt.timedelta(hours=1)
+    # Made-up deliveries for the test: padded and unpadded times, a correction, a NULL, a NaN,
+    # and a plant name with a trailing space.
     data = [
         ("1.1.2024 5:00", "p", 10.0, "X", t),
         ("01.01.2024 05:00", "p", 12.0, "X", t),

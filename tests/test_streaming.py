@@ -17,7 +17,8 @@ T0 = dt.datetime(2024, 1, 1, 0, 0)
 
 
 def _deliveries():
-    """Two plants over two days, with a correction, a re-send, a late delivery and bad text."""
+    """Made-up deliveries for the test: two plants over two days, with a correction, a re-send,
+    a late delivery and bad text."""
     rows = []
     for plant, base in (("P1", 100.0), ("P2", 900.0)):
         for h in range(30):

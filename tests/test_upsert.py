@@ -12,6 +12,7 @@ T0 = dt.datetime(2024, 1, 4, 0, 0)
 
 
 def _rows():
+    # Made-up deliveries for the test: the hand readings plus later corrections and a NULL.
     rows = [(t, p, r, "NORTH", T0) for p, t, r in HAND_READINGS]
     rows.append(("01.01.2024 01:00", "A", 125.0, "NORTH", T0 + dt.timedelta(days=2)))
     rows.append(("01.01.2024 02:00", "A", None, "NORTH", T0 + dt.timedelta(days=2)))
