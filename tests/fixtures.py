@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.sources.meter import LANDED_SCHEMA
 
-# Made-up readings for the tests. Two plants over three days: a drop and rebound, a double drop with partial recovery, a gap,
-# exactly-threshold output, a masked row on the last day and a plant that stops early.
+# Made-up readings for the tests. Two plants over three days: a drop and rebound, a double drop
+# with partial recovery, a gap, exactly-threshold output, a masked row on the last day and a plant
+# that stops early.
 HAND_READINGS = [
     ("A", "01.01.2024 00:00", 100.0),
     ("A", "01.01.2024 01:00", 120.0),
