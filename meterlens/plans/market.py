@@ -19,12 +19,14 @@ from meterlens.sources.weather import read_weather_daily as weather_in_range
 
 
 def market_series(spark: SparkSession, root: str) -> DataFrame:
+    """Price, load and generation feeds as one long table of instants and values."""
     return stack_feeds(
         read_table(spark, root, "day_ahead_prices"), read_table(spark, root, "grid_load"), read_table(spark, root, "generation")
     )
 
 
 def load_market_series(spark: SparkSession, root: str) -> DataFrame:
+    """Price, load and generation feeds as one long table of instants and values."""
     return market_series(spark, root)
 
 
@@ -58,6 +60,7 @@ LOAD_MARKET_SERIES_SQL = "WITH " + MARKET_CTE + "\nSELECT kind, area, psr_type,
 
 
 def price_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Mean day-ahead price per area and local hour of day."""
     return mk.price_by_hour(market_series(spark, root))
 
 
@@ -72,6 +75,7 @@ PRICE_BY_HOUR_SQL = "WITH " + MARKET_CTE + PRICE_BY_HOUR_CTE + "\nSELECT * FROM
 
 
 def price_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, minimum and maximum day-ahead price per area and local date."""
     return mk.price_by_day(market_series(spark, root))
 
 
@@ -86,6 +90,7 @@ PRICE_BY_DAY_SQL = "WITH " + MARKET_CTE + PRICE_BY_DAY_CTE + "\nSELECT * FROM pb
 
 
 def market_series_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, NULL values, range, mean and time span of each market series."""
     return mk.series_summary(market_series(spark, root))
 
 
@@ -100,6 +105,7 @@ FROM ms GROUP BY 1, 2, 3"""
 
 
 def label_generation_types(spark: SparkSession, root: str) -> DataFrame:
+    """Generation rows labelled from their production-type code, with a slug."""
     return mk.label_generation_types(market_series(spark, root))
 
 
@@ -123,6 +129,7 @@ EXPORT_MARKET_SERIES_SQL = "WITH " + MARKET_CTE + "\nSELECT kind, area, psr_type
 
 
 def load_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of missing quarter-hour load slots per area."""
     return mk.load_gaps(market_series(spark, root))
 
 
@@ -139,6 +146,7 @@ FROM g WHERE prev IS NOT NULL AND epoch(ts) - epoch(prev) > 900"""
 
 
 def load_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly mean grid load per area."""
     return mk.load_hourly(market_series(spark, root))
 
 
@@ -146,6 +154,7 @@ LOAD_HOURLY_SQL = "WITH " + MARKET_CTE + "\nSELECT * FROM lh"
 
 
 def generation_mix_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Energy per area, local day and production type with its share."""
     return mk.generation_mix_daily(market_series(spark, root))
 
 
@@ -167,6 +176,7 @@ FROM t"""
 
 
 def residual_load(spark: SparkSession, root: str) -> DataFrame:
+    """Grid load minus wind and solar generation per area and quarter hour."""
     return mk.residual_load(market_series(spark, root))
 
 
@@ -183,6 +193,7 @@ FROM l LEFT JOIN v USING (area, ts)"""
 
 
 def negative_price_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive hours with negative prices per area."""
     return mk.negative_price_runs(market_series(spark, root))
 
 
@@ -201,6 +212,7 @@ FROM r GROUP BY area, run"""
 
 
 def cross_area_price_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest and dearest area and the spread per hour."""
     return mk.cross_area_price_spread(market_series(spark, root))
 
 
@@ -215,6 +227,7 @@ FROM pi GROUP BY ts"""
 
 
 def price_load_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per-area correlation of hourly price and hourly mean load."""
     return mk.price_load_correlation(market_series(spark, root))
 
 
@@ -237,6 +250,7 @@ def tag_wide_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_weather_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean temperature per station over the analysis date range."""
     return weather_in_range(read_table(spark, root, "weather_daily"))
 
 
@@ -253,6 +267,7 @@ READ_WEATHER_DAILY_SQL = "WITH " + WEATHER_CTE + "\nSELECT location, area, date,
 
 
 def lag_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's temperature next to the one two rows earlier."""
     return pf.lag_weather(weather_in_range(read_table(spark, root, "weather_daily")))
 
 
@@ -266,6 +281,7 @@ def _clean(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def hourly_load_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per area and hour of day: scaled sums of cleaned base and peak output."""
     return pf.hourly_load_profile(_clean(spark, root)[0])
 
 
@@ -286,6 +302,7 @@ HOURLY_LOAD_PROFILE_SQL = "WITH " + METER_ROWS_CTE + CLEAN_CTE + HOURLY_PROFILE_
 
 
 def daily_load_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per area and day: cleaned base and peak output per plant of the area."""
     clean, before = _clean(spark, root)
     return pf.daily_load_profile(clean, before)
 
@@ -312,6 +329,7 @@ def _context(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_daily_context(spark: SparkSession, root: str) -> DataFrame:
+    """Daily production profile, daily price and temperature lined up per area."""
     return _context(spark, root)
 
 
@@ -336,6 +354,7 @@ JOIN_DAILY_CONTEXT_SQL = CONTEXT_CTE + "\nSELECT * FROM ctx"
 
 
 def minmax_scaled_context(spark: SparkSession, root: str) -> DataFrame:
+    """Daily price and inverted temperature scaled to 0-100 per area."""
     return pf.minmax_scaled_context(_context(spark, root))
 
 
@@ -352,6 +371,7 @@ FROM ctx WINDOW w AS (PARTITION BY area)"""
 
 
 def output_temperature_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per-area correlation of daily production with same-day and lagged temperature."""
     return pf.output_temperature_correlation(_context(spark, root))
 
 
@@ -371,6 +391,7 @@ FROM c GROUP BY area"""
 
 
 def join_hourly_price(spark: SparkSession, root: str) -> DataFrame:
+    """Hour-of-day production profile next to the mean hourly price per area."""
     profile = pf.hourly_load_profile(_clean(spark, root)[0])
     return pf.join_hourly_price(profile, mk.price_by_hour(market_series(spark, root)))
 
@@ -391,6 +412,7 @@ FROM hlp FULL OUTER JOIN pbh ON hlp.area = pbh.area AND hlp.hour_of_day = pbh.ho
 
 
 def plant_market_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per plant and day: energy in priced hours, its value and the capture price."""
     st = staged_with_last(spark, root, keep=("area",))[0]
     return pf.plant_market_value(st, market_series(spark, root))
 
@@ -413,6 +435,7 @@ FROM m GROUP BY 1, 2"""
 
 
 def area_output_vs_load(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each area's hourly grid load covered by metered output."""
     hourly = mt.area_hourly_output(staged_with_last(spark, root, keep=("area",))[0])
     return pf.area_output_vs_load(hourly, market_series(spark, root))
 

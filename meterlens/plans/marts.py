@@ -34,6 +34,7 @@ STAGE_READINGS_SQL = "WITH " + STAGED_CTE + "\nSELECT * FROM s"
 
 
 def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per plant and day: hours, mean base and peak output, shares of decreasing and peak rows, day total (2 places)."""
     return mt.daily_metrics(staged(spark, root))
 
 
@@ -77,6 +78,7 @@ FROM ds"""
 
 
 def last_day_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The daily metrics of the latest date, from rows with actual output only."""
     st, last = staged_with_last(spark, root)
     return mt.last_day_metrics(st, last)
 
@@ -100,6 +102,7 @@ FROM ds"""
 
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Unrounded per plant-day totals, means and counts before the last day."""
     return mt.daily_totals(staged(spark, root))
 
 
@@ -114,10 +117,12 @@ DAILY_TOTALS_SQL = "WITH " + STAGED_CTE + DAILY_TOTALS_CTE + "\nSELECT * FROM dt
 
 
 def historical_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Per-plant KPIs before the last day, days weighted by their row count."""
     return mt.historical_kpis(staged(spark, root), "row")
 
 
 def historical_kpis_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per-plant KPIs before the last day, every day weighted equally."""
     return mt.historical_kpis(staged(spark, root), "day")
 
 
@@ -157,6 +162,7 @@ SELECT h.plant, avg_base, avg_peak, avg_daily_total, pct_peak, pct_decreasing FR
 
 
 def hourly_averages(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast model: mean actual output per plant and hour of day."""
     return mt.hourly_averages(staged(spark, root))
 
 
@@ -170,6 +176,7 @@ HOURLY_AVERAGES_SQL = "WITH " + STAGED_CTE + HOURLY_AVG_CTE + "\nSELECT * FROM h
 
 
 def last_measurements(spark: SparkSession, root: str) -> DataFrame:
+    """Each plant's latest hour with actual output."""
     return mt.last_measurements(staged(spark, root))
 
 
@@ -180,6 +187,7 @@ LAST_MEASUREMENTS_SQL = "WITH " + STAGED_CTE + LAST_MEASUREMENTS_CTE + "\nSELECT
 
 
 def power_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts for every slot of the last day that has no staged row."""
     st, last = staged_with_last(spark, root)
     return fc.power_forecasts(st, last)
 
@@ -216,6 +224,7 @@ edt AS (
 
 
 def forecast_remaining_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts for the hours after each plant's last actual hour on the last day."""
     st, last = staged_with_last(spark, root)
     return fc.forecast_remaining_hours(st, last)
 
@@ -226,6 +235,7 @@ FORECAST_REMAINING_HOURS_SQL = (
 
 
 def today_power_data(spark: SparkSession, root: str) -> DataFrame:
+    """The last day's actual outputs together with forecasts for its remaining hours."""
     st, last = staged_with_last(spark, root)
     return fc.today_power_data(st, last)
 
@@ -236,6 +246,7 @@ TODAY_POWER_DATA_SQL = (
 
 
 def expected_day_total(spark: SparkSession, root: str) -> DataFrame:
+    """Expected output of the last day per plant: actuals plus forecasts."""
     st, last = staged_with_last(spark, root)
     return fc.expected_day_total(fc.today_power_data(st, last))
 
@@ -246,6 +257,7 @@ EXPECTED_DAY_TOTAL_SQL = (
 
 
 def plant_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The plant KPI mart: historical KPIs with the expected total of the last day."""
     st, last = staged_with_last(spark, root)
     return fc.plant_kpis(st, "row", last)
 
@@ -263,6 +275,7 @@ PLANT_KPIS_SQL = (
 
 
 def next_day_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts for all hours of the day after the last date."""
     st, last = staged_with_last(spark, root)
     return fc.next_day_forecast(st, last)
 
@@ -278,6 +291,7 @@ SELECT plant, CAST((SELECT d FROM ld) + 1 AS TIMESTAMP) + to_hours(hour_of_day)
 
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Day-by-day score of the hour-of-day forecast using only earlier days."""
     return fc.forecast_backtest(staged(spark, root))
 
 
@@ -298,6 +312,7 @@ FROM x WHERE forecast IS NOT NULL GROUP BY 1, 2"""
 
 
 def incomplete_days(spark: SparkSession, root: str) -> DataFrame:
+    """Plant-days whose hour count is not 24."""
     return mt.incomplete_days(mt.daily_metrics(staged(spark, root)))
 
 
@@ -311,6 +326,7 @@ FROM s GROUP BY 1, 2 HAVING count(*) <> 24"""
 
 
 def plant_uptime_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per plant and day: reported, producing, zero, masked and missing hours."""
     return mt.plant_uptime_daily(staged(spark, root))
 
 
@@ -325,6 +341,7 @@ FROM s GROUP BY 1, 2"""
 
 
 def rolling_24h_output(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged row: output and count over the plant's trailing 24 hours."""
     return mt.rolling_24h_output(staged(spark, root))
 
 
@@ -340,6 +357,7 @@ FROM s WINDOW w AS (PARTITION BY plant ORDER BY ts
 
 
 def all_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    """The exception mart: staged peak hours plus every negative raw delta."""
     cur = current(spark, root)
     return mt.all_exceptions(stage_current(cur, last_day=last_date(cur)), raw_deltas(cur.select("plant", "ts", "reading")))
 
@@ -360,6 +378,7 @@ SELECT plant, ts, CAST(hour(ts) AS BIGINT), CAST(ts AS DATE), false, true, raw_d
 
 
 def last_day_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw delta of the latest date flagged as peak or negative."""
     cur = current(spark, root)
     return mt.last_day_exceptions(raw_deltas(cur.select("plant", "ts", "reading")), last_day=last_date(cur))
 
@@ -376,6 +395,7 @@ FROM rd WHERE raw_delta IS NOT NULL AND CAST(ts AS DATE) = (SELECT max(CAST(ts A
 
 
 def area_hourly_output(spark: SparkSession, root: str) -> DataFrame:
+    """Summed output, reporting plants and peaks per area and hour."""
     return mt.area_hourly_output(staged_with_last(spark, root, keep=("area",))[0])
 
 
@@ -390,6 +410,7 @@ AREA_HOURLY_OUTPUT_SQL = "WITH " + STAGED_CTE + AREA_HOURLY_CTE + "\nSELECT * FR
 
 
 def top_plants_by_output(spark: SparkSession, root: str) -> DataFrame:
+    """The ten plants with the largest total output in each area."""
     return mt.top_plants_by_output(staged_with_last(spark, root, keep=("area",))[0])
 
 

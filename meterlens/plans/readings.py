@@ -34,6 +34,7 @@ LOAD_METER_READINGS_SQL = "WITH " + METER_ROWS_CTE + "\nSELECT plant, ts, readin
 
 
 def quarantine_bad_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Landed meter rows failing validation, with the first failing rule."""
     return rd.quarantine(read_table(spark, root, "meter_readings"))
 
 
@@ -49,6 +50,7 @@ WHERE NOT regexp_matches(ts_text, '^\d{1,2}\.\d{1,2}\.\d{4} \d{1,2}:\d{2}$')
 
 
 def current_readings(spark: SparkSession, root: str) -> DataFrame:
+    """One current reading per plant and hour from repeated and corrected deliveries."""
     return current(spark, root)
 
 
@@ -56,6 +58,7 @@ CURRENT_READINGS_SQL = "WITH " + METER_ROWS_CTE + "\nSELECT * FROM r"
 
 
 def raw_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Plain differences of consecutive readings, negatives kept."""
     return rd.raw_deltas(current(spark, root).select("plant", "ts", "reading"))
 
 
@@ -67,6 +70,7 @@ RAW_DELTAS_SQL = (
 
 
 def mean_output(spark: SparkSession, root: str) -> DataFrame:
+    """Mean raw delta per plant within the deviation job's time bounds."""
     return ql.mean_output(rd.raw_deltas(current(spark, root).select("plant", "ts", "reading")), FLOW_AFTER, FLOW_BEFORE)
 
 
@@ -100,6 +104,7 @@ JOIN om USING (plant)"""
 
 
 def drop_and_rediff(spark: SparkSession, root: str) -> DataFrame:
+    """Falling readings removed once, survivors differenced again."""
     return rd.drop_and_rediff(current(spark, root), ANALYSIS_BEFORE)
 
 
@@ -115,10 +120,12 @@ DROP_AND_REDIFF_SQL = "WITH " + METER_ROWS_CTE + CLEAN_CTE + "\nSELECT * FROM cl
 
 
 def clean_until_monotone(spark: SparkSession, root: str) -> DataFrame:
+    """Falling readings removed until no reading falls, with the number of passes."""
     return rd.clean_until_monotone(current(spark, root))
 
 
 def consecutive_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Falling readings whose previous reading also fell."""
     return rd.consecutive_drops(current(spark, root), ANALYSIS_BEFORE)
 
 
@@ -135,6 +142,7 @@ CONSECUTIVE_DROPS_SQL = "WITH " + METER_ROWS_CTE + DROPS_CTE + "\nSELECT * FROM
 
 
 def anomaly_context(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of all plants within three hours of the first double drop."""
     cur = current(spark, root)
     return rd.anomaly_context(cur, rd.consecutive_drops(cur, ANALYSIS_BEFORE), 3, ANALYSIS_BEFORE)
 
@@ -151,6 +159,7 @@ WHERE ra.ts BETWEEN hit.ts - INTERVAL 3 HOUR AND hit.ts + INTERVAL 3 HOUR"""
 
 
 def rank_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each plant's cleaned peak hours ranked by output."""
     return ql.rank_peaks(rd.drop_and_rediff(current(spark, root), ANALYSIS_BEFORE))
 
 
@@ -180,6 +189,7 @@ FROM p WHERE prev > 0 AND reading >= 0 AND reading < prev * 0.01"""
 
 
 def readings_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Table-wide counts and shares of plants, rows, falling readings and peaks."""
     return ql.quality_summary(current(spark, root))
 
 
@@ -200,6 +210,7 @@ FROM t, p"""
 
 
 def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Interior runs of missing hours per plant."""
     return ql.reading_gaps(current(spark, root))
 
 
@@ -215,6 +226,7 @@ FROM g WHERE prev IS NOT NULL AND date_diff('hour', prev, ts) > 1"""
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per area and day: deliveries, those more than a day late, and the worst delay."""
     return ql.late_arrivals(meter_rows(spark, root))
 
 
@@ -230,6 +242,7 @@ FROM x GROUP BY 1, 2"""
 
 
 def reading_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Plant-hours delivered with differing readings and which version counts."""
     return ql.reading_conflicts(meter_rows(spark, root))
 
 
@@ -255,14 +268,17 @@ FROM g JOIN r USING (plant, ts) JOIN fr USING (plant, ts) WHERE g.n_versions >=
 
 
 def distinct_plants_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Exact rows and estimated distinct reporting plants per area and day."""
     return ql.distinct_plants_approx(meter_rows(spark, root))
 
 
 def output_histogram_base(spark: SparkSession, root: str) -> DataFrame:
+    """Per-plant histogram of cleaned output over 0 to 50 MWh in 49 bins."""
     return ds.output_histogram(rd.drop_and_rediff(current(spark, root), ANALYSIS_BEFORE), 0.0, 50.0, 49)
 
 
 def output_histogram_peak(spark: SparkSession, root: str) -> DataFrame:
+    """Per-plant histogram of cleaned output over 50 to 851 MWh in 49 bins."""
     return ds.output_histogram(rd.drop_and_rediff(current(spark, root), ANALYSIS_BEFORE), 50.0, 851.0, 49)
 
 
@@ -288,6 +304,7 @@ OUTPUT_HISTOGRAM_PEAK_SQL = _histogram_sql(50.0, 851.0)
 
 
 def band_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per plant: mean cleaned base output and maximum output."""
     return ds.band_summary(rd.drop_and_rediff(current(spark, root), ANALYSIS_BEFORE))
 
 
@@ -300,20 +317,24 @@ BAND_SUMMARY_SQL = (
 
 
 def anova_base_load(spark: SparkSession, root: str) -> DataFrame:
+    """One-way ANOVA across plants of cleaned outputs below 50."""
     clean = rd.drop_and_rediff(current(spark, root), ANALYSIS_BEFORE)
     return ds.anova_oneway(clean.where("output < 50"))
 
 
 def kruskal_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    """Tie-corrected Kruskal-Wallis test across plants of cleaned outputs above 50."""
     clean = rd.drop_and_rediff(current(spark, root), ANALYSIS_BEFORE)
     return ds.kruskal_wallis(clean.where("output > 50"))
 
 
 def output_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of staged output per plant."""
     return ds.quantiles_approx(staged(spark, root))
 
 
 def output_median_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Exact quartiles of staged output per plant."""
     return ds.quantiles_exact(staged(spark, root))
 
 
