@@ -36,7 +36,7 @@ STAGED_COLUMNS = [
 ]
 
 
-def last_date(df: DataFrame, ts: str = "ts"):
+def last_date(df: DataFrame, ts: str = "ts") -> Column:
     """The latest calendar date of ``ts`` over the whole frame, as a scalar-subquery column."""
     return df.agg(F.max(F.to_date(ts))).scalar()
 
