@@ -46,6 +46,20 @@ def bounded_sample(df: DataFrame, rows: int, *key: str) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(*key), F.lit(1 << 20)) < int((1 << 20) * rows / total))
 
 
+def finite_vectors(embeddings: DataFrame) -> DataFrame:
+    """``vec_id`` and ``vector`` (doubles) of rows with an id and a vector of finite components only."""
+    vector = F.col("embedding").cast("array<double>")
+    bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    rows = embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    return rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & ~bad)
+
+
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A list column of equally long vectors as a matrix."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> pa.Table:
     """``text`` and ``label`` (0 or 1) of about ``rows`` labelled documents at most, for a model to be fitted on.
 
