@@ -172,14 +172,14 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
     clusters = connected_components(near.select(F.col("node").alias("a"), F.col("least").alias("b")))
     clusters = clusters.withColumnRenamed("component", "cluster")
 
-    chosen = known.join(small(clusters), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = materialise(chosen.select("doc_id").distinct(), "candidates")
-    texts = rows.join(small(chosen), "doc_id", "left_semi").select("text")
-    sets = texts.mapInArrow(_sets(words), "node long, shingles binary").join(small(clusters), "node")
-    sets = materialise(sets.dropDuplicates(["node"]), "candidate-sets")
-    links = compare_in_blocks(
-        sets, "cluster", "node", F.length("shingles") / 8, BLOCK_SHINGLES, _links(percent), "a long, b long"
-    )
+    members = known.join(small(clusters), "node").groupBy("node", "cluster")
+    members = members.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("weight"))
+    members = materialise(members, "candidates")
+    chosen = rows.join(small(members.select("doc_id").distinct()), "doc_id", "left_semi")
+    repeated = known.groupBy("doc_id").count().where("count > 1")
+    sets = once_each(chosen, "doc_id", repeated.select("doc_id"), "text").select("text")
+    sets = sets.mapInArrow(_sets(words), "node long, shingles binary")
+    links = compare_in_blocks(members, sets, BLOCK_SHINGLES, _links(percent), "a long, b long")
     components = connected_components(links)
 
     placed = indexed.select("doc_id", "n_shingles", "node").join(components, "node", "left")

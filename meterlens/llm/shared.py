@@ -144,49 +144,40 @@ def small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def once_each(docs: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
-    """All rows whose key is not in ``repeated``, and one row for each key that is."""
+def once_each(docs: DataFrame, key: str, repeated: DataFrame, *more: str) -> DataFrame:
+    """All rows whose key is not in ``repeated``, and one row for each key (and value of ``more``) that is."""
     repeated = small(repeated)
     once = docs.join(repeated, key, "left_anti").select(docs.columns)
-    again = docs.join(repeated, key, "left_semi").select(docs.columns).dropDuplicates([key])
+    again = docs.join(repeated, key, "left_semi").select(docs.columns).dropDuplicates([key, *more])
     return once.unionByName(again)
 
 
 def compare_in_blocks(
+    members: DataFrame,
     rows: DataFrame,
-    group: str,
-    row_id: str,
-    weight: Column,
     limit: int,
     compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """Bring every two rows of a group together in some task without gathering a whole group in one.
-
-    A large group is dealt into blocks by a hash of ``row_id``, and each two of its blocks meet once:
-    up to 32 blocks so that no task has much more to do than others, and more only where a block
-    would weigh over ``limit``. ``compare`` gets rows sorted by ``group``, ``low``, ``high`` (the two blocks)
-    with ``block``, the row's own; it compares all rows if ``low = high``, else those of different
-    blocks only. Groups of one row have nothing to compare and are left out.
+    """Bring every two rows of a cluster together in some task without gathering a whole cluster in one.
+
+    ``members`` lists ``node``, ``cluster`` and ``weight``, and ``rows`` holds each node's data. A large
+    cluster is dealt into blocks by a hash of the node, and each two of its blocks meet once: up to 32
+    blocks so that no task has much more to do than others, and more only where a block would weigh over
+    ``limit``. ``compare`` gets rows sorted by ``cluster``, ``low``, ``high`` (the two blocks) with
+    ``block``, the row's own; it compares all rows if ``low = high``, else those of different blocks
+    only. Clusters of one node have nothing to compare and are left out.
     """
-    sizes = (
-        rows.groupBy(group)
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(weight).alias("weight"))
-        .where("n_rows > 1")
-        .select(
-            group,
-            F.greatest(F.ceil(F.col("weight") / limit), F.least(F.lit(32), F.ceil(F.col("n_rows") / 64)))
-            .cast("int")
-            .alias("blocks"),
-        )
-    )
-    dealt = rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(row_id), F.col("blocks")).cast("int"))
+    blocks = F.greatest(F.ceil(F.col("weight") / limit), F.least(F.lit(32), F.ceil(F.col("nodes") / 64)))
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("nodes"), F.sum("weight").alias("weight"))
+    sizes = sizes.where("nodes > 1").select("cluster", blocks.cast("int").alias("blocks"))
+    dealt = members.select("node", "cluster").join(sizes, "cluster")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    units = met.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    keys = [group, "low", "high"]
-    return (
-        units.drop("other", "blocks").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, schema)
-    )
+    keys = ["cluster", "low", "high"]
+    met = met.select("node", "cluster", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    units = rows.join(small(materialise(met, "blocks")), "node")
+    return units.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, schema)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

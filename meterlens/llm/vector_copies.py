@@ -158,7 +158,7 @@ def near_copies(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     components = counts = None
     for width in [r.width for r in classes.select(F.size("vector").alias("width")).distinct().collect()]:
         same = classes.where(F.size("vector") == width)
-        links = _linked(same, *plan(same.count(), width, threshold), threshold)
+        links = _linked(same, width, threshold)
         found = connected_components(links), links.groupBy("a").agg(F.sum("n").alias("n"))
         components = found[0] if components is None else components.unionByName(found[0])
         counts = found[1] if counts is None else counts.unionByName(found[1])
@@ -186,8 +186,9 @@ def near_copies(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     )
 
 
-def _linked(classes: DataFrame, hashes: int, tables: int, threshold: float) -> DataFrame:
+def _linked(classes: DataFrame, width: int, threshold: float) -> DataFrame:
     """Links within candidate groups: ``a``, ``b`` (one it is connected with) and ``n``, a's links found in a unit."""
+    hashes, tables = plan(classes.count(), width, threshold)
     hashed = classes.select("node", "vector").mapInArrow(_hash(hashes, tables), "node long, in_table int, bucket long")
     hashed = materialise(hashed, "vector-buckets")
     shared = hashed.groupBy("in_table", "bucket").agg(F.min("node").alias("least"), F.max("node").alias("most"))
@@ -195,16 +196,9 @@ def _linked(classes: DataFrame, hashes: int, tables: int, threshold: float) -> D
     met = hashed.join(small(shared), ["in_table", "bucket"]).where("node <> least")
     met = met.groupBy("node", "least").agg(F.count_distinct("in_table").alias("tables")).where(F.col("tables") >= MEETINGS)
     clusters = connected_components(met.select(F.col("node").alias("a"), F.col("least").alias("b")))
-    rows = classes.join(small(clusters.withColumnRenamed("component", "cluster")), "node")
-    links = compare_in_blocks(
-        rows.select("cluster", "node", "vector", "copies"),
-        "cluster",
-        "node",
-        F.size("vector"),
-        BLOCK_COMPONENTS,
-        _links(threshold),
-        "a long, b long, n long",
-    )
+    members = clusters.select("node", F.col("component").alias("cluster"), F.lit(width).alias("weight"))
+    rows = classes.select("node", "vector", "copies")
+    links = compare_in_blocks(members, rows, BLOCK_COMPONENTS, _links(threshold), "a long, b long, n long")
     return materialise(links, "vector-links")
 
 
