@@ -1,16 +1,18 @@
 """Near copies by the Jaccard similarity of word shingles, found by an index of token combinations.
 
-A document is the set of its distinct word shingles. Two sets that are similar enough differ in at
-most D shingles, so if the hashed shingles of both are cut into more than D ranges, they agree in
-all shingles of some range. Each range's combination of shingles is a key of the index: it holds
-about nine shingles at a similarity of 0.9, so that a passage or a phrase that many documents share
-brings no two of them together, while no similar pair is missed. Candidates are then verified on
-their whole sets.
+A document is the set of its distinct word shingles, the tokens. Two sets that are similar enough differ
+in at most D tokens. If all hashes are cut into ranges of which a set fills more than D, it therefore
+agrees with each similar set in all tokens of some range it fills: that combination is a key of the
+index. Frequent tokens, such as those of a line that many documents share, stay out of the keys, and
+rare ones are enough, down to single ones. Only sets with too few rare tokens also get combinations of all
+their tokens. So no similar pair is missed, and unlike ones hardly ever meet. Candidates are then
+verified on their whole sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,9 @@ from meterlens.llm.shared import (
 )
 
 #: Sizes of sets in one band differ by this factor at most; a band has one way to cut the hash range.
-BAND = 1.5
+BAND = 1.3
+#: Frequent tokens at most; they are sent to every task.
+FREQUENT = 1 << 17
 #: Shingles that one task compares at a time.
 BLOCK_SHINGLES = 1 << 20
 
@@ -55,31 +59,74 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.empty(0, np.uint64)
 
 
-def combination_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+@cache
+def cuts(band: int, percent: int) -> tuple[int, int]:
+    """For sets of a band: how many tokens similar ones may differ in, and into how many ranges to cut.
+
+    There are so many ranges that even the band's smallest sets fill more of them than may differ.
+    """
+    smallest, largest = BAND**band * percent / 100, BAND ** (band + 1)
+    differing = int(largest * (100 - percent) / percent + 1e-9)
+    ranges = differing + 1
+    while ranges < 40 * smallest:
+        empty = ranges * np.exp(-smallest / ranges)
+        if ranges - empty - 3 * np.sqrt(empty) > differing:
+            break
+        ranges += 1 + ranges // 50
+    return differing, ranges
+
+
+def combination_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """Index keys of a set: two sets that are ``percent`` similar or more share at least one.
 
-    A set also takes part in the next band if a similar set can lie there. An empty range is a key
-    only for a set whose other ranges may all differ from those of a similar one.
+    A set also takes part in the next band if a similar set can lie there. One that fills too few
+    ranges with rare tokens gets the combinations of all its tokens too, and one that fills too few even
+    so gets a key for each empty range: a similar one then does as well, or fills enough.
     """
-    size = len(shingles)
-    band = int(np.log(size) / np.log(BAND) + 1e-9)
+    at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
+    rare = shingles[frequent[at] != shingles] if len(frequent) else shingles
+    band = int(np.log(len(shingles)) / np.log(BAND) + 1e-9)
     keys = []
     for b in (band, band + 1):
-        low, high = BAND**b, BAND ** (b + 1)
-        if b > band and size * 100 < percent * low - 1:
+        if b > band and len(shingles) * 100 < percent * BAND**b - 1:
             break
-        differing = int(high * (100 - percent) / percent + 1e-9)
-        ranges = np.uint64(differing + 1)
-        part = ((shingles >> np.uint64(32)) * ranges) >> np.uint64(32)
-        cuts = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1))
-        tag = np.uint64((b + 1) << 40)
-        keys.append(mix(np.add.reduceat(mix(shingles + ODD), cuts) + mix(part[cuts] + tag)))
-        if len(cuts) <= differing:
-            keys.append(mix(np.setdiff1d(np.arange(ranges, dtype=np.uint64), part) + tag))
+        differing, ranges = cuts(b, percent)
+        for kind, tokens in enumerate((rare, shingles)):
+            part = ((tokens >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+            tag = np.uint64((3 * b + kind + 1) << 40)
+            starts = np.flatnonzero(np.diff(part, prepend=np.uint64(1 << 40)))
+            if len(starts):
+                keys.append(mix(np.add.reduceat(mix(tokens + ODD), starts) + mix(part[starts] + tag)))
+            if len(starts) > differing:
+                break
+        else:
+            keys.append(mix(np.setdiff1d(np.arange(ranges, dtype=np.uint64), part) + np.uint64((3 * b + 3) << 40)))
     return np.concatenate(keys)
 
 
-def _index(words: int, percent: int):
+def _recurring(words: int):
+    """Tokens that several documents of a chunk of text share, and how many do."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_chunks(batch.column("text")):
+                tokens, counts = np.unique(np.concatenate([*shingle_sets(texts, words)]), return_counts=True)
+                tokens, counts = tokens[counts > 1], counts[counts > 1]
+                yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts)], ["token", "n"])
+
+    return run
+
+
+def frequent_tokens(rows: DataFrame, words: int) -> np.ndarray:
+    """The tokens that recur most among neighbouring documents, ``FREQUENT`` at most, sorted."""
+    counts = rows.mapInArrow(_recurring(words), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = materialise(counts, "recurring-tokens")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.where(F.col("n") >= max(4, total / FREQUENT)).select("token").toArrow()
+    return np.sort(found.column("token").to_numpy().view(np.uint64))
+
+
+def _index(words: int, percent: int, frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_chunks(batch.column("text")):
@@ -87,7 +134,7 @@ def _index(words: int, percent: int):
                 for found in shingle_sets(texts, words):
                     sizes.append(len(found))
                     nodes.append(mix(np.array([found.sum() + np.uint64(len(found))]))[0].view(np.int64) if len(found) else None)
-                    keys.append(combination_keys(found, percent) if len(found) else np.empty(0, np.uint64))
+                    keys.append(combination_keys(found, frequent, percent) if len(found) else np.empty(0, np.uint64))
                 offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -161,7 +208,7 @@ def near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     indexed = materialise(
-        rows.mapInArrow(_index(words, percent), "doc_id long, n_shingles long, node long, keys array<long>"),
+        rows.mapInArrow(_index(words, percent, frequent_tokens(rows, words)), "doc_id long, n_shingles long, node long, keys array<long>"),
         "shingle-index",
     )
     known = indexed.where("doc_id is not null and node is not null")
