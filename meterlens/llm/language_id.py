@@ -52,7 +52,7 @@ def ranked(text: str) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(start, 200) for whole in batches for start in range(0, whole.num_rows, 200)):
         by_lang: dict[str, list[np.ndarray]] = {}
         for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True):
             by_lang.setdefault(lang, []).append(np.stack(np.unique(ngrams(text), return_counts=True)).astype(np.uint64))

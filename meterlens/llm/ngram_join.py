@@ -2,8 +2,8 @@
 
 A document is the set of its distinct word shingles, the tokens. Two sets that are similar enough differ
 in at most D tokens. If all hashes are cut into ranges of which a set fills more than D, it therefore
-agrees with each similar set in all tokens of some range it fills: that combination is a key of the
-index. Frequent tokens, such as those of a line that many documents share, stay out of the keys, and
+agrees with each similar set in all tokens of some range it fills. These combinations, in a common order,
+are what the index is made of, and the first D + 1 of each set are enough: its prefix. Frequent tokens, such as those of a line that many documents share, stay out of the keys, and
 rare ones are enough, down to single ones. Only sets with too few rare tokens also get combinations of all
 their tokens. So no similar pair is missed, and unlike ones hardly ever meet. Candidates are then
 verified on their whole sets.
@@ -34,7 +34,7 @@ from meterlens.llm.shared import (
 )
 
 #: Sizes of sets in one band differ by this factor at most; a band has one way to cut the hash range.
-BAND = 1.3
+BAND = 1.5
 #: Frequent tokens at most; they are sent to every task.
 FREQUENT = 1 << 17
 #: Shingles that one task compares at a time.
@@ -59,21 +59,22 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.empty(0, np.uint64)
 
 
-@cache
-def cuts(band: int, percent: int) -> tuple[int, int]:
-    """For sets of a band: how many tokens similar ones may differ in, and into how many ranges to cut.
+def differing(size: int | float, percent: int) -> int:
+    """In how many tokens a set of this size and a similar one differ at most, both sides counted."""
+    return int(size * (100 - percent) / percent + 1e-9)
 
-    There are so many ranges that even the band's smallest sets fill more of them than may differ.
-    """
-    smallest, largest = BAND**band * percent / 100, BAND ** (band + 1)
-    differing = int(largest * (100 - percent) / percent + 1e-9)
-    ranges = differing + 1
-    while ranges < 40 * smallest:
-        empty = ranges * np.exp(-smallest / ranges)
-        if ranges - empty - 3 * np.sqrt(empty) > differing:
+
+@cache
+def ranges_of(band: int, percent: int) -> int:
+    """Into how many ranges to cut the hashes, so that sets of a band fill more of them than may differ."""
+    largest = BAND ** (band + 1)
+    ranges = differing(largest, percent) + 1
+    while ranges < 40 * largest:
+        empty = ranges * np.exp(-largest / ranges)
+        if ranges - empty - 3 * np.sqrt(empty) > differing(largest, percent):
             break
         ranges += 1 + ranges // 50
-    return differing, ranges
+    return ranges
 
 
 def combination_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
@@ -86,18 +87,20 @@ def combination_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -
     at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
     rare = shingles[frequent[at] != shingles] if len(frequent) else shingles
     band = int(np.log(len(shingles)) / np.log(BAND) + 1e-9)
+    most = differing(len(shingles), percent)
     keys = []
     for b in (band, band + 1):
         if b > band and len(shingles) * 100 < percent * BAND**b - 1:
             break
-        differing, ranges = cuts(b, percent)
+        ranges = ranges_of(b, percent)
         for kind, tokens in enumerate((rare, shingles)):
             part = ((tokens >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
             tag = np.uint64((3 * b + kind + 1) << 40)
             starts = np.flatnonzero(np.diff(part, prepend=np.uint64(1 << 40)))
             if len(starts):
-                keys.append(mix(np.add.reduceat(mix(tokens + ODD), starts) + mix(part[starts] + tag)))
-            if len(starts) > differing:
+                found = mix(np.add.reduceat(mix(tokens + ODD), starts) + mix(part[starts] + tag))
+                keys.append(np.sort(found)[: most + 1])
+            if len(starts) > most:
                 break
         else:
             keys.append(mix(np.setdiff1d(np.arange(ranges, dtype=np.uint64), part) + np.uint64((3 * b + 3) << 40)))

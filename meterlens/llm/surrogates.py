@@ -18,9 +18,7 @@ from meterlens.llm.shared import materialise, read, small
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
-SECRET = (
-    r"(?<=(?i:token|password|passwd|secret|api[_-]?key) {0,2}[=:] {0,2}[\x22']?)(?![\x22' =:])[A-Za-z0-9+/_.-]{8,}"
-)
+LABEL = r"\b(?i:token|password|passwd|secret|api[_-]?key) {0,2}[=:] {0,2}[\x22']?"
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
 NUMBER = (
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"  # phone with a country code
@@ -31,8 +29,11 @@ NUMBER = (
 MALE = "Mr|Herr|Monsieur|Señor|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
 TITLE = rf"\b(?:{MALE}|{FEMALE})\.? "
-#: A name is matched with its title, which tells the gender; the others stand alone.
-ENTITY = "|".join((EMAIL, SECRET, ADDRESS, ACCOUNT, NUMBER, TITLE + r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"))
+NAME = r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
+#: A name is matched with its title, which tells the gender, and a credential with its label.
+ENTITY = "|".join((LABEL + "[A-Za-z0-9+/_.-]{8,}", TITLE + NAME, EMAIL, ADDRESS, ACCOUNT, NUMBER))
+#: What every text with an entity holds. It is quick to look for, and most texts hold none of it.
+TRACE = r"[0-9@=]|M[rsia]|Herr|Frau|Señor|Госпо|[Pp]assw|PASSW|[Ss]ecret|SECRET|[Tt]oken|TOKEN"
 
 #: Given names by gender and script, and syllables that family names are made of.
 GIVEN = {
@@ -84,12 +85,12 @@ def _digits(value: Column, digest: Column) -> Column:
 
 def kind(found: Column) -> Column:
     return (
-        F.when(found.rlike("@"), "email")
+        F.when(found.rlike(f"^{LABEL}"), "secret")
+        .when(found.rlike("@"), "email")
         .when(found.rlike(f"^{TITLE}"), "name")
         .when(found.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), "address")
         .when(found.rlike(f"^(?:{ACCOUNT})$"), "account")
-        .when(found.rlike(r"^[+(\d][\d ().-]*$") & ~found.rlike(r"^\d{8,12}$"), "number")
-        .otherwise("secret")
+        .otherwise("number")
     )
 
 
@@ -100,7 +101,7 @@ def normal(found: Column) -> Column:
         .when(kind(found) == "email", F.lower(found))
         .when(kind(found) == "account", F.regexp_replace(found, " ", ""))
         .when(kind(found) == "name", F.initcap(F.regexp_extract(found, r"([^ ]+)$", 1)))
-        .otherwise(found)
+        .otherwise(F.regexp_replace(found, f"^{LABEL}", ""))
     )
 
 
@@ -158,11 +159,16 @@ def surrogate(found: Column, attempt: Column, key: str) -> Column:
     return (
         F.when(kind(found) == "name", name)
         .when(kind(found).isin("number", "account"), _relaid(found, new))
+        .when(kind(found) == "secret", F.concat(F.regexp_extract(found, f"^{LABEL}", 0), new))
         .when(found.rlike(r"^[^\p{Ll}]+$") & (kind(found) == "email"), F.upper(new))
         .otherwise(new)
     )
 
 
+def _has_entity(text: Column) -> Column:
+    return text.rlike(TRACE) & text.rlike(ENTITY)
+
+
 def _found(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
 
@@ -172,7 +178,7 @@ def redrawn(docs: DataFrame, key: str) -> DataFrame:
 
     Of entities that draw the same surrogate, the one that sorts first keeps it.
     """
-    texts = docs.where(F.col("text").rlike(ENTITY))
+    texts = docs.where(_has_entity(F.col("text")))
     found = texts.select(F.explode(F.array_distinct(_found(F.col("text")))).alias("found"))
     known = materialise(found.select(kind(F.col("found")).alias("kind"), normal(F.col("found")).alias("value")).distinct(), "entities")
     drawn = known.withColumn("attempt", F.lit(0))
@@ -203,7 +209,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     name = F.concat("kind", F.lit(":"), "value")
     attempts = None
     if not again.isEmpty():
-        mentions = docs.where(text.rlike(ENTITY)).select(
+        mentions = docs.where(_has_entity(text)).select(
             row.alias("mention_row"), F.explode(F.array_distinct(_found(text))).alias("found")
         )
         mentions = mentions.select("mention_row", kind(F.col("found")).alias("kind"), normal(F.col("found")).alias("value"))
@@ -222,7 +228,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
     new = F.transform(_found(text), replaced)
     pieces = F.zip_with(F.split(text, ENTITY, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    masked = F.when(text.rlike(ENTITY), F.array_join(pieces, "")).otherwise(text)
+    masked = F.when(_has_entity(text), F.array_join(pieces, "")).otherwise(text)
     return docs.withColumn("text", masked).drop("mention_row", "attempts")
 
 
