@@ -245,8 +245,12 @@ def tag_feed(
 def wide_generation(series: DataFrame, codes: list[str] | None = None) -> DataFrame:
     """All-type generation in the provider's wide shape: one row per area and instant, one column per code.
 
-    The pivot values are the known production-type codes, so Spark needs no extra pass to find them.
+    There is a column for each known production-type code and for each other code that occurs, so no
+    type is lost; ``codes`` names them instead where they are known beforehand.
     """
-    wanted = codes or list(PSR_LABELS)
     g = of_kind(series, "generation", non_null=False)
+    wanted = codes
+    if not wanted:
+        found = g.where("psr_type is not null").select("psr_type").distinct().collect()
+        wanted = [*PSR_LABELS, *sorted({row.psr_type for row in found} - set(PSR_LABELS))]
     return g.groupBy("area", "ts").pivot("psr_type", wanted).agg(F.first("value"))

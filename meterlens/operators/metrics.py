@@ -16,10 +16,9 @@ from meterlens.operators.staging import last_date
 METRIC_COLUMNS = ["total_hours", "avg_base", "avg_peak", "pct_decreasing", "pct_peak", "day_total"]
 
 
-# Outputs are differences of readings with three decimals; the rounded measures are computed
-# in this decimal type, so that a mean or total ending in exactly 5 at the third decimal rounds
+# The rounded measures are computed in this decimal type, which keeps more places than readings have, so that a mean or total ending in exactly 5 at the third decimal rounds
 # the same way whatever the order of summation.
-EXACT = "decimal(18,3)"
+EXACT = "decimal(24,6)"
 
 
 def _base_output(exact: bool = False):

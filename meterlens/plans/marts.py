@@ -106,16 +106,6 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
     return mt.daily_totals(staged(spark, root))
 
 
-DAILY_TOTALS_CTE = """,
-dt AS (
-  SELECT plant, CAST(ts AS DATE) AS date, sum(output) AS day_total, avg(output) AS day_avg,
-         count_if(is_peak) AS n_peak, count_if(is_decreasing) AS n_decreasing, count(*) AS n_hours
-  FROM s WHERE NOT is_last_day GROUP BY 1, 2
-)"""
-
-DAILY_TOTALS_SQL = "WITH " + STAGED_CTE + DAILY_TOTALS_CTE + "\nSELECT * FROM dt"
-
-
 def historical_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Per-plant KPIs before the last day, days weighted by their row count."""
     return mt.historical_kpis(staged(spark, root), "row")
@@ -126,170 +116,52 @@ def historical_kpis_per_day(spark: SparkSession, root: str) -> DataFrame:
     return mt.historical_kpis(staged(spark, root), "day")
 
 
-# The row-weighted KPIs, stated as the literal join of hourly rows to their day's totals.
-HISTORICAL_KPIS_CTE = """,
-hk AS (
-  SELECT s.plant,
-         avg(CASE WHEN s.output IS NOT NULL AND NOT s.is_peak THEN s.output END) AS avg_base,
-         avg(CASE WHEN s.is_peak THEN s.output END) AS avg_peak,
-         avg(dt.day_total) AS avg_daily_total,
-         100.0 * avg(dt.n_peak) / avg(dt.n_hours) AS pct_peak,
-         100.0 * avg(dt.n_decreasing) / avg(dt.n_hours) AS pct_decreasing
-  FROM s LEFT JOIN dt ON s.plant = dt.plant AND CAST(s.ts AS DATE) = dt.date
-  WHERE NOT s.is_last_day GROUP BY s.plant
-)"""
-
-HISTORICAL_KPIS_SQL = "WITH " + STAGED_CTE + DAILY_TOTALS_CTE + HISTORICAL_KPIS_CTE + "\nSELECT * FROM hk"
-
-HISTORICAL_KPIS_PER_DAY_SQL = (
-    "WITH "
-    + STAGED_CTE
-    + DAILY_TOTALS_CTE
-    + """,
-h AS (
-  SELECT plant, avg(CASE WHEN output IS NOT NULL AND NOT is_peak THEN output END) AS avg_base,
-         avg(CASE WHEN is_peak THEN output END) AS avg_peak
-  FROM s WHERE NOT is_last_day GROUP BY plant
-),
-d AS (
-  SELECT plant, avg(day_total) AS avg_daily_total,
-         100.0 * sum(n_peak) / sum(n_hours) AS pct_peak,
-         100.0 * sum(n_decreasing) / sum(n_hours) AS pct_decreasing
-  FROM dt GROUP BY plant
-)
-SELECT h.plant, avg_base, avg_peak, avg_daily_total, pct_peak, pct_decreasing FROM h JOIN d USING (plant)"""
-)
-
-
 def hourly_averages(spark: SparkSession, root: str) -> DataFrame:
     """The forecast model: mean actual output per plant and hour of day."""
     return mt.hourly_averages(staged(spark, root))
 
 
-HOURLY_AVG_CTE = """,
-ha AS (
-  SELECT plant, hour_of_day, avg(output) AS avg_output, count(*) AS sample_count
-  FROM s WHERE output IS NOT NULL GROUP BY 1, 2
-)"""
-
-HOURLY_AVERAGES_SQL = "WITH " + STAGED_CTE + HOURLY_AVG_CTE + "\nSELECT * FROM ha"
-
-
 def last_measurements(spark: SparkSession, root: str) -> DataFrame:
     """Each plant's latest hour with actual output."""
     return mt.last_measurements(staged(spark, root))
 
 
-LAST_MEASUREMENTS_CTE = """,
-lm AS (SELECT plant, max(ts) AS last_ts FROM s WHERE output IS NOT NULL GROUP BY plant)"""
-
-LAST_MEASUREMENTS_SQL = "WITH " + STAGED_CTE + LAST_MEASUREMENTS_CTE + "\nSELECT * FROM lm"
-
-
 def power_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Forecasts for every slot of the last day that has no staged row."""
     st, last = staged_with_last(spark, root)
     return fc.power_forecasts(st, last)
 
 
-POWER_FORECASTS_SQL = (
-    "WITH "
-    + STAGED_CTE
-    + HOURLY_AVG_CTE
-    + """
-SELECT ha.plant, CAST((SELECT d FROM ld) AS TIMESTAMP) + to_hours(ha.hour_of_day) AS ts, ha.hour_of_day,
-       ha.avg_output AS forecast, true AS is_forecast
-FROM ha
-WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.plant = ha.plant
-                  AND s.ts = CAST((SELECT d FROM ld) AS TIMESTAMP) + to_hours(ha.hour_of_day))"""
-)
-
-FORECAST_REMAINING_CTE = """,
-fr AS (
-  SELECT ha.plant, CAST((SELECT d FROM ld) AS TIMESTAMP) + to_hours(ha.hour_of_day) AS ts,
-         ha.hour_of_day, ha.avg_output AS forecast
-  FROM ha JOIN lm ON ha.plant = lm.plant AND ha.hour_of_day > hour(lm.last_ts)
-  WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.plant = ha.plant AND s.output IS NOT NULL
-                    AND s.ts = CAST((SELECT d FROM ld) AS TIMESTAMP) + to_hours(ha.hour_of_day))
-),
-tp AS (
-  SELECT plant, ts, hour_of_day, output, CAST(NULL AS DOUBLE) AS forecast, (SELECT d FROM ld) AS forecast_date
-  FROM s WHERE CAST(ts AS DATE) = (SELECT d FROM ld) AND output IS NOT NULL
-  UNION ALL
-  SELECT plant, ts, hour_of_day, CAST(NULL AS DOUBLE), forecast, (SELECT d FROM ld) FROM fr
-),
-edt AS (
-  SELECT plant, sum(coalesce(output, 0) + coalesce(forecast, 0)) AS expected_total FROM tp GROUP BY plant
-)"""
-
-
 def forecast_remaining_hours(spark: SparkSession, root: str) -> DataFrame:
     """Forecasts for the hours after each plant's last actual hour on the last day."""
     st, last = staged_with_last(spark, root)
     return fc.forecast_remaining_hours(st, last)
 
 
-FORECAST_REMAINING_HOURS_SQL = (
-    "WITH " + STAGED_CTE + HOURLY_AVG_CTE + LAST_MEASUREMENTS_CTE + FORECAST_REMAINING_CTE + "\nSELECT * FROM fr"
-)
-
-
 def today_power_data(spark: SparkSession, root: str) -> DataFrame:
     """The last day's actual outputs together with forecasts for its remaining hours."""
     st, last = staged_with_last(spark, root)
     return fc.today_power_data(st, last)
 
 
-TODAY_POWER_DATA_SQL = (
-    "WITH " + STAGED_CTE + HOURLY_AVG_CTE + LAST_MEASUREMENTS_CTE + FORECAST_REMAINING_CTE + "\nSELECT * FROM tp"
-)
-
-
 def expected_day_total(spark: SparkSession, root: str) -> DataFrame:
     """Expected output of the last day per plant: actuals plus forecasts."""
     st, last = staged_with_last(spark, root)
     return fc.expected_day_total(fc.today_power_data(st, last))
 
 
-EXPECTED_DAY_TOTAL_SQL = (
-    "WITH " + STAGED_CTE + HOURLY_AVG_CTE + LAST_MEASUREMENTS_CTE + FORECAST_REMAINING_CTE + "\nSELECT * FROM edt"
-)
-
-
 def plant_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The plant KPI mart: historical KPIs with the expected total of the last day."""
     st, last = staged_with_last(spark, root)
     return fc.plant_kpis(st, "row", last)
 
 
-PLANT_KPIS_SQL = (
-    "WITH "
-    + STAGED_CTE
-    + DAILY_TOTALS_CTE
-    + HISTORICAL_KPIS_CTE
-    + HOURLY_AVG_CTE
-    + LAST_MEASUREMENTS_CTE
-    + FORECAST_REMAINING_CTE
-    + "\nSELECT hk.*, edt.expected_total FROM hk LEFT JOIN edt USING (plant)"
-)
-
-
 def next_day_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecasts for all hours of the day after the last date."""
     st, last = staged_with_last(spark, root)
     return fc.next_day_forecast(st, last)
 
 
-NEXT_DAY_FORECAST_SQL = (
-    "WITH "
-    + STAGED_CTE
-    + HOURLY_AVG_CTE
-    + """
-SELECT plant, CAST((SELECT d FROM ld) + 1 AS TIMESTAMP) + to_hours(hour_of_day) AS ts, hour_of_day,
-       avg_output AS forecast, sample_count FROM ha"""
-)
-
-
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Day-by-day score of the hour-of-day forecast using only earlier days."""
     return fc.forecast_backtest(staged(spark, root))
@@ -462,26 +334,3 @@ def rebuild(spark: SparkSession, raw: DataFrame, target: str, run_id: str | None
 def rebuild_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild all marts from the landed meter rows into a fresh folder and report the row counts."""
     return rebuild(spark, read_table(spark, root, "meter_readings"), scratch_dir(spark, "marts"))
-
-
-REBUILD_MARTS_SQL = (
-    "WITH "
-    + STAGED_CTE
-    + HOURLY_AVG_CTE
-    + LAST_MEASUREMENTS_CTE
-    + FORECAST_REMAINING_CTE
-    + DAILY_TOTALS_CTE
-    + HISTORICAL_KPIS_CTE
-    + RAW_DELTAS_CTE
-    + """
-SELECT 'stage_readings' AS table_name, count(*) AS row_count FROM s
-UNION ALL SELECT 'daily_metrics', count(*) FROM (SELECT DISTINCT plant, CAST(ts AS DATE) FROM s)
-UNION ALL SELECT 'last_day_metrics', count(DISTINCT plant) FROM s
-  WHERE CAST(ts AS DATE) = (SELECT d FROM ld) AND output IS NOT NULL
-UNION ALL SELECT 'all_exceptions', (SELECT count(*) FROM s WHERE is_peak) + (SELECT count(*) FROM rd WHERE raw_delta < 0)
-UNION ALL SELECT 'power_forecasts', count(*) FROM ha
-  WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.plant = ha.plant
-                    AND s.ts = CAST((SELECT d FROM ld) AS TIMESTAMP) + to_hours(ha.hour_of_day))
-UNION ALL SELECT 'today_power_data', count(*) FROM tp
-UNION ALL SELECT 'plant_kpis', count(*) FROM hk"""
-)

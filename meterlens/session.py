@@ -40,12 +40,14 @@ def scratch_dir(spark: SparkSession, purpose: str, fresh: bool = True) -> str:
     """A folder under the cluster's shared checkpoint directory for one job run.
 
     The base is ``spark.checkpoint.dir`` as configured for the session (a shared filesystem on a
-    cluster). Only where it is unset, as in local tests, a folder under the system temp area is
-    chosen and recorded on the session so that later calls agree.
+    cluster). Only in a local session where it is unset, as in tests, a folder under the system temp
+    area is chosen and recorded on the session so that later calls agree.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and not spark.conf.get("spark.master", "local").startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         import tempfile
 
