@@ -3,8 +3,9 @@
 A document is the set of its distinct word shingles, the tokens. Two sets that are similar enough differ
 in at most D tokens. If all hashes are cut into ranges of which a set fills more than D, it therefore
 agrees with each similar set in all tokens of some range it fills. These combinations, in a common order,
-are what the index is made of, and the first D + 1 of each set are enough: its prefix. Frequent tokens, such as those of a line that many documents share, stay out of the keys, and
-rare ones are enough, down to single ones. Only sets with too few rare tokens also get combinations of all
+are what the index is made of, and the first D + 1 of each set are enough: its prefix. The order puts
+combinations of many tokens first, as unlike sets hardly ever share those. Frequent tokens, such as those
+of a line that many documents share, stay out of the keys, and rare ones are enough. Only sets with too few rare tokens also get combinations of all
 their tokens. So no similar pair is missed, and unlike ones hardly ever meet. Candidates are then
 verified on their whole sets.
 """
@@ -35,11 +36,14 @@ from meterlens.llm.shared import (
 
 #: Sizes of sets in one band differ by this factor at most; a band has one way to cut the hash range.
 BAND = 1.5
+#: Ranges that a set fills for each key it needs, so that the smallest combinations can be left out.
+SPARE = 1.2
 #: Frequent tokens at most; they are sent to every task.
 FREQUENT = 1 << 17
 #: Shingles that one task compares at a time.
 BLOCK_SHINGLES = 1 << 20
 
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
     hashes, bounds = word_hashes(texts)
@@ -71,7 +75,7 @@ def ranges_of(band: int, percent: int) -> int:
     ranges = differing(largest, percent) + 1
     while ranges < 40 * largest:
         empty = ranges * np.exp(-largest / ranges)
-        if ranges - empty - 3 * np.sqrt(empty) > differing(largest, percent):
+        if ranges - empty - 3 * np.sqrt(empty) > SPARE * differing(largest, percent):
             break
         ranges += 1 + ranges // 50
     return ranges
@@ -99,7 +103,8 @@ def combination_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -
             starts = np.flatnonzero(np.diff(part, prepend=np.uint64(1 << 40)))
             if len(starts):
                 found = mix(np.add.reduceat(mix(tokens + ODD), starts) + mix(part[starts] + tag))
-                keys.append(np.sort(found)[: most + 1])
+                tokens_in = np.diff(starts, append=len(tokens))
+                keys.append(found[np.lexsort((found, -tokens_in))][: most + 1])
             if len(starts) > most:
                 break
         else:
