@@ -120,7 +120,7 @@ def forecast_backtest(staged: DataFrame) -> DataFrame:
     s = staged.where(F.col("output").isNotNull()).select(
         "plant", F.to_date("ts").alias("date"), "hour_of_day", "output"
     )
-    w = Window.partitionBy("plant", "hour_of_day").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("plant", "hour_of_day").orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
     f = s.withColumn("forecast", F.avg("output").over(w)).where(F.col("forecast").isNotNull())
     return f.groupBy("plant", "date").agg(
         F.count(F.lit(1)).alias("n_scored"),

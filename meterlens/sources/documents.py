@@ -88,7 +88,7 @@ def preview_points(docs: DataFrame, limit: int | None = 10) -> DataFrame:
         "doc_id",
         (F.col("pos") + 1).cast("int").alias("point_index"),
         _trimmed("pt.position").try_cast("bigint").alias("position"),
-        _trimmed("pt.quantity").try_cast("double").alias("quantity"),
+        _number("pt.quantity").alias("quantity"),
     )
 
 
@@ -118,7 +118,7 @@ def all_points(docs: DataFrame) -> DataFrame:
     position = _trimmed("pt.position").try_cast("bigint")
     step = F.create_map(*[F.lit(x) for kv in RESOLUTION_MINUTES.items() for x in kv])
     minutes = F.try_element_at(step, F.col("_res"))
-    start = F.try_to_timestamp(_trimmed("_start"), F.lit("yyyy-MM-dd'T'HH:mmX"))
+    start = F.try_to_timestamp(_trimmed("_start"), F.lit("yyyy-MM-dd'T'HH:mm[:ss]X"))
     ts = F.timestamp_seconds(F.unix_seconds(start) + (position - 1) * minutes * 60)
     return pt.select(
         "doc_id",
@@ -129,10 +129,15 @@ def all_points(docs: DataFrame) -> DataFrame:
         (F.col("qi") + 1).cast("int").alias("point_index"),
         "psr_type",
         position.alias("position"),
-        _trimmed("pt.quantity").try_cast("double").alias("quantity"),
+        _number("pt.quantity").alias("quantity"),
         ts.alias("ts"),
     )
 
 
 def _trimmed(c: str) -> Column:
     return F.trim(F.col(c))
+
+
+def _number(c: str) -> Column:
+    """The text as a double; NULL for what is no decimal number, such as ``NaN`` or ``5d``."""
+    return F.when(_trimmed(c).rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), _trimmed(c).try_cast("double"))

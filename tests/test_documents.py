@@ -80,3 +80,11 @@ def test_landed_documents(spark, data_dir, dataset):
     assert sorted(tuple(r) for r in dc.summarize_documents(docs).collect()) == sorted(ref.summarize(d, p) for d, a, t, p in rows)
     got = sorted(tuple(r)[:9] + (r[9].replace(tzinfo=None) if r[9] else None,) for r in dc.all_points(docs).collect())
     assert got == sorted(x for d, a, t, p in rows for x in ref.all_points(d, a, t, p))
+
+
+def test_only_numbers_count_and_starts_may_have_seconds(spark):
+    payload = _doc(_series([(1, "NaN"), (2, "5d"), (3, "-1.5e1")], start="2024-01-01T23:00:00Z"))
+    docs = spark.createDataFrame([(1, "A", "A44", payload)], "doc_id bigint, area string, document_type string, payload string")
+    got = dc.all_points(docs).orderBy("position").collect()
+    assert [r.quantity for r in got] == [None, None, -15.0]
+    assert got[0].ts == dt.datetime(2024, 1, 1, 23, 0)

@@ -44,3 +44,10 @@ def test_pipeline_edges(spark, rows):
     summary = ql.quality_summary(cur).first()
     assert summary.n_rows == len(rows)
     assert (summary.pct_peak is None) == (len(rows) == 0)
+
+
+def test_backtest_learns_from_earlier_dates_only(spark):
+    rows = [("p", "2024-01-01 07:00:00", 7, 10.0), ("p", "2024-01-02 07:00:00", 7, 20.0), ("p", "2024-01-02 07:30:00", 7, 40.0)]
+    staged = spark.createDataFrame(rows, "plant string, ts string, hour_of_day long, output double")
+    (row,) = fc.forecast_backtest(staged.withColumn("ts", staged.ts.cast("timestamp_ntz"))).collect()
+    assert (row.n_scored, row.forecast_total, row.mae) == (2, 20.0, 20.0)
