@@ -37,7 +37,8 @@ def quality_summary(current: DataFrame, threshold: float = 50.0) -> DataFrame:
 
 def reading_gaps(current: DataFrame) -> DataFrame:
     """Interior runs of missing hours per plant: first and last missing hour and their count."""
-    d = with_previous(current.select("plant", "ts", F.col("ts").alias("_t")), ["_t"])
+    hours = current.select("plant", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("ts"))
+    d = with_previous(hours.withColumn("_t", F.col("ts")), ["_t"])
     gap_hours = (wallclock_seconds("ts") - wallclock_seconds("prev__t")) / HOUR_SECONDS
     g = d.where(F.col("prev__t").isNotNull()).withColumn("_h", gap_hours.cast("bigint")).where(F.col("_h") > 1)
     return g.select(

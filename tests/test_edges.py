@@ -51,3 +51,9 @@ def test_backtest_learns_from_earlier_dates_only(spark):
     staged = spark.createDataFrame(rows, "plant string, ts string, hour_of_day long, output double")
     (row,) = fc.forecast_backtest(staged.withColumn("ts", staged.ts.cast("timestamp_ntz"))).collect()
     assert (row.n_scored, row.forecast_total, row.mae) == (2, 20.0, 20.0)
+
+
+def test_gaps_are_whole_hours_without_a_reading(spark):
+    rows = landed(spark, [("p", "01.01.2024 07:30", 1.0), ("p", "01.01.2024 10:00", 2.0), ("p", "01.01.2024 10:30", 3.0)])
+    (gap,) = ql.reading_gaps(rd.current_readings(rd.parse_meter_rows(rows))).collect()
+    assert (gap.gap_start.hour, gap.gap_end.hour, gap.missing_hours) == (8, 9, 2)
