@@ -30,7 +30,7 @@ def hour_profile(staged: DataFrame, last_day: Column) -> DataFrame:
     """Per plant and hour of day: the forecast model and what the last day already holds.
 
     One aggregation gives ``avg_output`` and ``sample_count`` over non-NULL outputs, whether the
-    last day has a staged row (``present_on_last``, masked rows included) or an actual output
+    last day has a staged row at the full hour (``present_on_last``, masked rows included) or an actual output
     (``actual_on_last``) at that hour, and a window over the plant's at most 24 rows adds the hour
     of its latest actual output on any date (``last_hour``).
     """
@@ -39,7 +39,7 @@ def hour_profile(staged: DataFrame, last_day: Column) -> DataFrame:
     prof = staged.groupBy("plant", "hour_of_day").agg(
         F.avg("output").alias("avg_output"),
         F.count("output").alias("sample_count"),
-        F.max(on_last).alias("present_on_last"),
+        F.max(on_last & (F.minute("ts") == 0) & (F.second("ts") == 0)).alias("present_on_last"),
         F.max(on_last & has_output).alias("actual_on_last"),
         F.max(F.when(has_output, F.col("ts"))).alias("_last_ts"),
     )

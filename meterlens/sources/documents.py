@@ -34,6 +34,12 @@ DOCUMENT_SCHEMA = StructType([StructField("TimeSeries", ArrayType(SERIES)), Stru
 
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreNamespace": "true"}
 
+# What may stand before and after the root element: white space, comments, instructions, a document type.
+_MISC = r"\s*+(?:(?:<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>]*>)\s*+)*+"
+# Text or another element after the root element; the XML parser itself stops at the root's end tag. An
+# element inside the root that has the root's own name would match too; market documents have none.
+TRAILING = rf"(?s)^{_MISC}<(?:([^\s/>]++)[^>]*+(?<!/)>.*</\1\s*+>|[^>]*+(?<=/)>)(?!{_MISC}$)"
+
 # Period resolutions and their step in minutes.
 RESOLUTION_MINUTES = {"PT60M": 60, "PT15M": 15}
 
@@ -49,7 +55,7 @@ def parse_documents(docs: DataFrame, payload: str = "payload") -> DataFrame:
     present = text.isNotNull() & (F.length(text) > 0)
     parsed = F.when(present, F.from_xml(text, DOCUMENT_SCHEMA, XML_OPTIONS))
     out = docs.select("*", F.explode(F.array(parsed)).alias("_parsed"))
-    bad = present & (F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT}").isNotNull())
+    bad = present & (F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT}").isNotNull() | text.rlike(TRAILING))
     return out.select(
         *docs.columns,
         bad.alias("is_malformed"),

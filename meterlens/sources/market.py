@@ -46,11 +46,6 @@ def feed_series(df: DataFrame, kind: str, value_col: str) -> DataFrame:
     return out.where(F.col("ts").isNotNull())
 
 
-def rejected_feed_rows(df: DataFrame) -> DataFrame:
-    """Rows of a landed feed whose time text does not parse as an offset time."""
-    return df.where(parse_offset_instant(F.col("ts_text")).isNull())
-
-
 def load_market_series(prices: DataFrame, load: DataFrame, generation: DataFrame) -> DataFrame:
     """Stack the three feeds into ``kind, area, psr_type, generation_type, ts, value``.
 
@@ -87,9 +82,8 @@ def export_series_csv(series: DataFrame, path: str) -> DataFrame:
 
     Folders are ``kind=<k>/area=<a>/psr_type=<p>``; with dynamic partition overwrite only the
     folders of series present in ``series`` are replaced, and an empty series writes nothing.
-    Returns the rows per written series as read back from the files.
+    Returns the rows per series of this export, whatever else ``path`` holds.
     """
-    spark = series.sparkSession
     # One writer task and one file per series: a series is one area's feed of one kind and type
     # at hourly or quarter-hourly resolution, so its size is set by the time span it covers.
     (
@@ -108,5 +102,4 @@ def export_series_csv(series: DataFrame, path: str) -> DataFrame:
         .option("header", True)
         .csv(path)
     )
-    back = spark.read.option("header", True).csv(path)
-    return back.groupBy("kind", "area", "psr_type").agg(F.count(F.lit(1)).alias("n_rows"))
+    return series.groupBy("kind", "area", "psr_type").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -88,3 +88,14 @@ def test_only_numbers_count_and_starts_may_have_seconds(spark):
     got = dc.all_points(docs).orderBy("position").collect()
     assert [r.quantity for r in got] == [None, None, -15.0]
     assert got[0].ts == dt.datetime(2024, 1, 1, 23, 0)
+
+
+def test_content_after_the_root_is_malformed(spark):
+    # Made-up payloads: the first four are well-formed, the others have text or a second root at the end.
+    good = _doc(_series([(1, 3)]))
+    payloads = [good, f'<?xml version="1.0"?>\n<!-- a -->{good}\n<!-- b -->\n', "<a/>", "<a x='1'></a> ",
+                good + "x", good + good, good + "<b/>", "<a/>x"]
+    docs = spark.createDataFrame(list(enumerate(payloads)), "doc_id long, payload string")
+    got = {r.doc_id: r.is_malformed for r in dc.summarize_documents(docs).collect()}
+    assert [got[i] for i in range(len(payloads))] == [False] * 4 + [True] * 4
+    assert {r.doc_id for r in dc.preview_points(docs).collect()} == {0, 1}
