@@ -1,75 +1,76 @@
 """Merging meter deliveries into a keyed readings table, batch after batch, with restartable progress.
 
-The target table is partitioned by a hash bucket of the plant. A batch reads only the buckets it
-touches, merges them with its rows under the delivery rule (later ``received_at`` wins, then the
-larger reading, a value before NULL) and replaces those buckets. Each batch id is recorded in a
-progress folder after its buckets are replaced; a restart skips recorded batches, and replaying an
-unrecorded batch is harmless because the merge is idempotent.
+The target table is divided by a hash bucket of the plant. A batch reads only the buckets it touches,
+merges them with its rows under the delivery rule (later ``received_at`` wins, then the larger reading, a
+value before NULL) and writes them to a folder of its own. A commit record then names that folder as the
+newest copy of those buckets. Nothing that a reader uses is ever replaced, so wherever a run stops, the table
+is that of the last committed batch, and a restart goes on from there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meterlens.operators.readings import current_readings, parse_meter_rows
-from meterlens.session import remove_own_folder, scratch_dir
+from meterlens.session import scratch_dir
 from meterlens.sources.meter import RAW_SCHEMA
 from meterlens.sources.tables import read_table
 from meterlens.streaming.meter_stream import bucket_of
 
-TARGET_SCHEMA = StructType(RAW_SCHEMA.fields + [StructField("bucket", IntegerType())])
+COMMIT_SCHEMA = "position int, batch_id long, bucket int"
 
 
 class KeyedReadings:
-    """A keyed (plant, ts) readings table under ``path`` with a batch progress log."""
+    """A keyed (plant, ts) readings table under ``path`` with a log of committed batches."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
 
-    def _table(self) -> DataFrame:
+    def _commits(self) -> DataFrame:
         try:
-            return self.spark.read.schema(TARGET_SCHEMA).parquet(f"{self.path}/table")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], TARGET_SCHEMA)
-            raise
+            reader = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True)
+            return reader.parquet(f"{self.path}/commits")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def committed(self) -> set[int]:
         """Batch ids already merged."""
-        try:
-            done = self.spark.read.text(f"{self.path}/_progress")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return set()
-            raise
-        return {int(r[0]) for r in done.collect()}
+        return {row.batch_id for row in self._commits().select("batch_id").distinct().collect()}
+
+    def table(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current readings, of the given buckets only where they are named."""
+        newest = self._commits().where("bucket is not null").groupBy("bucket").agg(F.max("position").alias("position"))
+        folders = [
+            f"{self.path}/merges/{row.position}/bucket={row.bucket}"
+            for row in newest.collect()
+            if buckets is None or row.bucket in buckets
+        ]
+        return self.spark.read.schema(RAW_SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], RAW_SCHEMA)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge typed rows (``plant, ts, reading, area, received_at``) as batch ``batch_id``."""
-        inc = rows.select(*[f.name for f in RAW_SCHEMA.fields]).withColumn("bucket", bucket_of("plant", self.buckets))
-        touched = [r[0] for r in inc.select("bucket").distinct().collect()]
+        position = (self._commits().agg(F.max("position")).first()[0] or 0) + 1
+        new = rows.select(*RAW_SCHEMA.names)
+        bucket = bucket_of("plant", self.buckets)
+        touched = [row.bucket for row in new.select(bucket.alias("bucket")).distinct().collect()]
         if touched:
-            old = self._table().where(F.col("bucket").isin(touched))
-            merged = current_readings(old.unionByName(inc)).withColumn("bucket", bucket_of("plant", self.buckets))
-            work = f"{self.path}/_work/batch={batch_id}"
-            merged.write.mode("overwrite").parquet(work)
-            (
-                self.spark.read.parquet(work)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(f"{self.path}/table")
-            )
-            remove_own_folder(self.spark, work)
-        self.spark.createDataFrame([(str(batch_id),)], "value string").write.mode("overwrite").text(
-            f"{self.path}/_progress/batch={batch_id}"
-        )
+            merged = current_readings(self.table(touched).unionByName(new)).withColumn("bucket", bucket)
+            # Ranges keep the files of a bucket few and still split a large bucket over several tasks.
+            merged = merged.repartitionByRange("bucket", "plant")
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/merges/{position}")
+        self._commit(position, batch_id, touched)
+
+    def _commit(self, position: int, batch_id: int, touched: list[int]) -> None:
+        record = self.spark.createDataFrame([(position, batch_id, bucket) for bucket in touched or [None]], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/commits/{position}")
 
     def run(self, batches: Iterable[tuple[int, DataFrame]]) -> None:
         """Merge every batch not yet committed, in the given order."""
@@ -78,15 +79,12 @@ class KeyedReadings:
             if batch_id not in done:
                 self.upsert(rows, batch_id)
 
-    def table(self) -> DataFrame:
-        return self._table().select(*[f.name for f in RAW_SCHEMA.fields])
-
 
 def arrival_batches(parsed: DataFrame, hours: int = 24) -> list[tuple[int, DataFrame]]:
     """Split deliveries into consecutive ``received_at`` windows of ``hours``; ids count from the first.
 
-    Only the first and last arrival are fetched to the driver; each batch is a filter that the
-    Parquet scan pushes down.
+    Only the first and last arrival are fetched to the driver. Each batch is a range of arrival times, which
+    the Parquet scan uses to skip row groups.
     """
     lo, hi = parsed.agg(F.min("received_at"), F.max("received_at")).first()
     if lo is None:
@@ -94,8 +92,9 @@ def arrival_batches(parsed: DataFrame, hours: int = 24) -> list[tuple[int, DataF
     step = hours * 3600
     first = int(lo.timestamp()) // step
     last = int(hi.timestamp()) // step
-    slot = (F.unix_seconds("received_at") / F.lit(step)).cast("long")
-    return [(i - first, parsed.where(slot == i)) for i in range(first, last + 1)]
+    start = [F.timestamp_seconds(F.lit(i * step)) for i in range(first, last + 2)]
+    arrived = F.col("received_at")
+    return [(i, parsed.where((arrived >= start[i]) & (arrived < start[i + 1]))) for i in range(last - first + 1)]
 
 
 def upsert_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import datetime as dt
 import tempfile
 
-from fixtures import HAND_READINGS
+import pytest
+
+from fixtures import HAND_READINGS, landed
 from meterlens.operators import readings as rd
 from meterlens.plans.upsert import KeyedReadings, arrival_batches
 from meterlens.sources.meter import LANDED_SCHEMA
@@ -35,3 +37,22 @@ def test_upsert_equals_current_readings(spark):
     replay = KeyedReadings(spark, target, buckets=3)
     replay.upsert(batches[-1][1], batches[-1][0])
     assert sorted(replay.table().collect()) == sorted(rd.current_readings(parsed).collect())
+
+
+def test_a_batch_that_stops_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
+    # Made-up deliveries of one hour.
+    first, second = (rd.parse_meter_rows(landed(spark, [("A", "02.01.2024 07:00", value)])) for value in (1.0, 2.0))
+    table = KeyedReadings(spark, str(tmp_path / "readings"), buckets=2)
+    table.run([(0, first)])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedReadings, "_commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            table.run([(0, first), (1, second)])
+    assert [row.reading for row in table.table().collect()] == [1.0]
+    table.run([(0, first), (1, second)])
+    assert [row.reading for row in table.table().collect()] == [2.0]
+    assert table.committed() == {0, 1}
