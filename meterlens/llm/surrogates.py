@@ -18,7 +18,8 @@ from meterlens.llm.shared import materialise, read, small
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
-LABEL = r"\b(?i:token|password|passwd|secret|api[_-]?key) {0,2}[=:] {0,2}[\x22']?"
+LABELS = "token|password|passwd|secret|api[_-]?key"
+LABEL = rf"\b(?i:{LABELS}) {{0,2}}[=:] {{0,2}}[\x22']?"
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
 NUMBER = (
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"  # phone with a country code
@@ -28,12 +29,17 @@ NUMBER = (
 )
 MALE = "Mr|Herr|Monsieur|Señor|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
-TITLE = rf"\b(?:{MALE}|{FEMALE})\.? "
+TITLES = f"{MALE}|{FEMALE}"
+TITLE = rf"(?<![\p{{L}}\p{{N}}_])(?:{TITLES})\.? "
 NAME = r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
 #: A name is matched with its title, which tells the gender, and a credential with its label.
 ENTITY = "|".join((LABEL + "[A-Za-z0-9+/_.-]{8,}", TITLE + NAME, EMAIL, ADDRESS, ACCOUNT, NUMBER))
-#: What every text with an entity holds. It is quick to look for, and most texts hold none of it.
-TRACE = r"[0-9@=]|M[rsia]|Herr|Frau|Señor|Госпо|[Pp]assw|PASSW|[Ss]ecret|SECRET|[Tt]oken|TOKEN"
+#: What every text with an entity holds. It is quick to look for, and most texts hold none of it: a digit, an
+#: at or equals sign, a colon after a label, or a title (tried only where a title's first letter stands).
+TRACE = (
+    rf"[0-9@=]|:(?<=(?i:{LABELS}) {{0,2}}:)"
+    rf"|(?=[{''.join(sorted({title[0] for title in TITLES.split('|')}))}])(?:{TITLES})\.? "
+)
 
 #: Given names by gender and script, and syllables that family names are made of.
 GIVEN = {

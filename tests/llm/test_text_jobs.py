@@ -143,6 +143,15 @@ def test_surrogates_keep_format_identity_and_other_text(spark):
     assert re.search(r"\+1 \(\d{3}\) \d{3}-\d{4}$", found[1]) and "555-0822" not in found[1]
 
 
+def test_every_title_and_label_is_noticed(spark):
+    """None of these invented texts has a digit, an at sign or an equals sign."""
+    titles = surrogates.TITLES.split("|")
+    labels = ["token", "PassWord", "PASSWD", "sEcret", "api_key", "Api-Key", "APIKEY"]
+    texts = [f"{title} Dupont a écrit." for title in titles] + [f"my {label} : abcdefghij" for label in labels]
+    found = surrogates.mask_documents(spark, documents(spark, texts), "", "secret").collect()
+    assert [r.text for r in found if "Dupont" in r.text or "abcdefghij" in r.text] == []
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     """With two syllables there are few family names, so many persons collide at first."""
     monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": "ba be", "cyrillic": "ба бе"})
