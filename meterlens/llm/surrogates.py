@@ -1,14 +1,16 @@
 """Personal data replaced by surrogates of the same kind.
 
 Found are e-mail addresses, phone, card and social security numbers, bank accounts, network addresses,
-credentials and names after a title. The same entity gets the same surrogate in every document, however
-it is spaced or capitalised; different entities get different ones, and none that occurs in the data.
+credentials and names after a title. Every word of such a name is replaced, also where the document repeats
+it without the title; particles and initials stay. The same entity gets the same surrogate in every document,
+however it is spaced or capitalised; different entities get different ones, and none that occurs in the data.
 A surrogate depends only on a secret key and the entity. Only those that collide are drawn again, and
 only they are looked up while texts are rewritten.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +33,15 @@ MALE = "Mr|Herr|Monsieur|Señor|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
 TITLES = f"{MALE}|{FEMALE}"
 TITLE = rf"(?<![\p{{L}}\p{{N}}_])(?:{TITLES})\.? "
-NAME = r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
+#: A word of a name: no title or rank, and without its possessive ending.
+RANKS = "Dr|Prof|Ing|Jr|Sr|II|III|IV"
+WORD = (
+    rf"(?<![\p{{L}}\p{{M}}\p{{N}}])(?!(?:{TITLES}|{RANKS})(?![\p{{L}}\p{{N}}]))\p{{Lu}}"
+    r"(?:[\p{L}\p{M}]++|(?=['’-]\p{L}{2}))(?:(?!['’]s(?!\p{L}))['’-][\p{L}\p{M}]++)*+"
+)
+PARTICLE = "van|von|vom|zu|zum|zur|der|den|dem|de|del|della|di|da|das|do|dos|du|des|la|las|le|les|los|ten|ter|af|av|y|bin|ibn|al|el"
+BEFORE = rf"(?:(?:{PARTICLE}) |d['’]|(?:{RANKS})\.? |\p{{Lu}}\.[ -]?)*+"
+NAME = f"{BEFORE}{WORD}(?: {BEFORE}{WORD})*+"
 #: A name is matched with its title, which tells the gender, and a credential with its label.
 ENTITY = "|".join((LABEL + "[A-Za-z0-9+/_.-]{8,}", TITLE + NAME, EMAIL, ADDRESS, ACCOUNT, NUMBER))
 #: What every text with an entity holds. It is quick to look for, and most texts hold none of it: a digit, an
@@ -101,16 +111,28 @@ def kind(found: Column) -> Column:
 
 
 def normal(found: Column) -> Column:
-    """What all spellings of an entity share; of a name it is the last word."""
+    """What all spellings of an entity other than a name share."""
     return (
         F.when(kind(found) == "number", F.regexp_replace(found, r"\D", ""))
         .when(kind(found) == "email", F.lower(found))
         .when(kind(found) == "account", F.regexp_replace(found, " ", ""))
-        .when(kind(found) == "name", F.initcap(F.regexp_extract(found, r"([^ ]+)$", 1)))
         .otherwise(F.regexp_replace(found, f"^{LABEL}", ""))
     )
 
 
+def entities(found: Column) -> Column:
+    """Each ``kind`` and ``value`` in a text found: of a name all words, given names by gender and the family name."""
+    words = F.regexp_extract_all(F.regexp_replace(found, f"^{TITLE}", ""), F.lit(WORD), F.lit(0))
+    gender = F.when(found.rlike(rf"^(?:{FEMALE})(?!\p{{L}})"), "female").otherwise("male")
+
+    def part(word: Column, at: Column) -> Column:
+        role = F.when(at == F.size(words) - 1, "family").otherwise(gender)
+        return F.struct(role.alias("kind"), F.initcap(word).alias("value"))
+
+    other = F.array(F.struct(kind(found).alias("kind"), normal(found).alias("value")))
+    return F.when(kind(found) == "name", F.transform(words, part)).otherwise(other)
+
+
 def _digest(key: str, what: Column, attempt: Column) -> Column:
     return F.sha2(F.concat_ws("\x1f", F.lit(key), what, attempt.cast("string")), 512)
 
@@ -125,13 +147,19 @@ def renamed(entity_kind: Column, value: Column, attempt: Column, key: str) -> Co
         chosen = F.transform(F.sequence(F.lit(0), attempt + 3), lambda i: F.get(parts, _draw(digest, i, F.size(parts))))
         return F.initcap(F.array_join(chosen, ""))
 
+    def given(gender: str, script: str) -> Column:
+        pool = _words(GIVEN[gender, script])
+        return F.get(pool, _draw(digest, F.lit(40), F.size(pool)))
+
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(digest, i, 254) + 1).cast("string"))
     mail = F.concat(_letters(F.regexp_extract(value, r"^(.*)\.", 1), digest), F.regexp_extract(value, r"(\.[^.]*)$", 1))
     return (
         F.when(entity_kind == "email", mail)
         .when(entity_kind == "number", _digits(value, digest))
         .when(entity_kind == "address", F.array_join(octets, "."))
-        .when(entity_kind == "name", F.when(cyrillic, family("cyrillic")).otherwise(family("latin")))
+        .when(entity_kind == "family", F.when(cyrillic, family("cyrillic")).otherwise(family("latin")))
+        .when(entity_kind == "male", F.when(cyrillic, given("male", "cyrillic")).otherwise(given("male", "latin")))
+        .when(entity_kind == "female", F.when(cyrillic, given("female", "cyrillic")).otherwise(given("female", "latin")))
         .when(entity_kind == "account", _letters(value, digest, kept=2))
         .otherwise(_letters(value, digest))
     )
@@ -150,20 +178,34 @@ def _relaid(found: Column, new: Column) -> Column:
     return F.array_join(chars, "")
 
 
-def surrogate(found: Column, attempt: Column, key: str) -> Column:
-    """What replaces the text ``found``: the entity's surrogate in the same format, gender and script."""
-    new = renamed(kind(found), normal(found), attempt, key)
-    words = F.split(F.regexp_replace(found, f"^{TITLE}", ""), " ")
-    script = F.when(found.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(found.rlike(rf"^(?:{FEMALE})\b"), "female").otherwise("male")
-    pools = F.create_map(*[x for (g, s), names in GIVEN.items() for x in (F.lit(g + s), _words(names))])
-    pool = pools[F.concat(gender, script)]
-    given = F.get(pool, _draw(_digest(key, F.initcap(words[0]), F.lit(0)), F.lit(0), F.size(pool)))
-    name = F.when(F.size(words) > 1, F.concat(given, F.lit(" "), new)).otherwise(new)
-    shouted = F.regexp_replace(found, f"^{TITLE}", "").rlike(r"^[^\p{Ll}]+$")
-    name = F.concat(F.regexp_extract(found, f"^{TITLE}", 0), F.when(shouted, F.upper(name)).otherwise(name))
+def _reworded(text: Column, names: Column, anew: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with every word that is one of ``names`` (see ``entities``) replaced."""
+
+    def replaced(word: Column) -> Column:
+        mine = F.filter(names, lambda name: name["value"] == F.initcap(word))
+        new = F.get(F.transform(F.slice(mine, 1, 1), lambda name: anew(name["kind"], name["value"])), F.lit(0))
+        return F.coalesce(F.when(word == F.upper(word), F.upper(new)).otherwise(new), word)
+
+    return _joined(text, WORD, lambda words: F.transform(words, replaced))
+
+
+def _joined(text: Column, pattern: str, change: Callable[[Column], Column], rest: Callable[[Column], Column] = lambda x: x) -> Column:
+    """``text`` with all that matches the pattern changed, and what lies between as ``rest`` returns it."""
+    new = change(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    pieces = F.zip_with(rest(F.split(text, pattern, -1)), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return F.array_join(pieces, "")
+
+
+def surrogate(found: Column, anew: Callable[[Column, Column], Column]) -> Column:
+    """What replaces the text ``found``: the entity's surrogate in the same format, gender and script.
+
+    ``anew`` returns the surrogate of a kind and value.
+    """
+    new = anew(kind(found), normal(found))
+    title = F.regexp_extract(found, f"^{TITLE}", 0)
+    name = _reworded(F.regexp_replace(found, f"^{TITLE}", ""), entities(found), anew)
     return (
-        F.when(kind(found) == "name", name)
+        F.when(kind(found) == "name", F.concat(title, name))
         .when(kind(found).isin("number", "account"), _relaid(found, new))
         .when(kind(found) == "secret", F.concat(F.regexp_extract(found, f"^{LABEL}", 0), new))
         .when(found.rlike(r"^[^\p{Ll}]+$") & (kind(found) == "email"), F.upper(new))
@@ -179,6 +221,17 @@ def _found(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
 
 
+def _named(text: Column) -> Column:
+    """The words of all names with a title in a text; null if it has none.
+
+    Family names come first. A particle that begins a name with a capital letter is also an ordinary word.
+    """
+    words = F.array_distinct(F.flatten(F.transform(_found(text), entities)))
+    family = F.filter(words, lambda x: x["kind"] == "family")
+    given = F.filter(words, lambda x: x["kind"].isin("male", "female") & ~x["value"].rlike(f"^(?i:{PARTICLE})$"))
+    return F.when(text.rlike(TITLE + NAME), F.concat(family, given))
+
+
 def redrawn(docs: DataFrame, key: str) -> DataFrame:
     """Entities whose first surrogate is another entity's or occurs in the data: ``kind``, ``value``, ``attempt``.
 
@@ -186,7 +239,8 @@ def redrawn(docs: DataFrame, key: str) -> DataFrame:
     """
     texts = docs.where(_has_entity(F.col("text")))
     found = texts.select(F.explode(F.array_distinct(_found(F.col("text")))).alias("found"))
-    known = materialise(found.select(kind(F.col("found")).alias("kind"), normal(F.col("found")).alias("value")).distinct(), "entities")
+    known = found.select(F.inline(entities(F.col("found")))).where(~F.col("kind").isin("male", "female"))
+    known = materialise(known.distinct(), "entities")
     drawn = known.withColumn("attempt", F.lit(0))
     done: list[DataFrame] = []
     taken = known.select("kind", F.col("value").alias("new"))
@@ -218,7 +272,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         mentions = docs.where(_has_entity(text)).select(
             row.alias("mention_row"), F.explode(F.array_distinct(_found(text))).alias("found")
         )
-        mentions = mentions.select("mention_row", kind(F.col("found")).alias("kind"), normal(F.col("found")).alias("value"))
+        mentions = mentions.select("mention_row", F.inline(entities(F.col("found"))))
         mentions = mentions.distinct().join(small(again), ["kind", "value"])
         mentions = mentions.groupBy("mention_row").agg(
             F.map_from_entries(F.collect_list(F.struct(name, "attempt"))).alias("attempts")
@@ -226,16 +280,20 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         docs = docs.join(small(materialise(mentions, "mentions")), row == F.col("mention_row"), "left")
         attempts = F.col("attempts")
 
-    def replaced(found: Column) -> Column:
+    def anew(entity_kind: Column, value: Column) -> Column:
         attempt = F.lit(0)
         if attempts is not None:
-            attempt = F.coalesce(attempts[F.concat(kind(found), F.lit(":"), normal(found))], F.lit(0))
-        return surrogate(found, attempt, key)
+            attempt = F.coalesce(attempts[F.concat(entity_kind, F.lit(":"), value)], F.lit(0))
+        return renamed(entity_kind, value, attempt, key)
+
+    def between(pieces: Column) -> Column:
+        names = F.col("names_here")
+        return F.when(names.isNull(), pieces).otherwise(F.transform(pieces, lambda piece: _reworded(piece, names, anew)))
 
-    new = F.transform(_found(text), replaced)
-    pieces = F.zip_with(F.split(text, ENTITY, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    masked = F.when(_has_entity(text), F.array_join(pieces, "")).otherwise(text)
-    return docs.withColumn("text", masked).drop("mention_row", "attempts")
+    docs = docs.withColumn("names_here", F.when(_has_entity(text), _named(text)))
+    new = _joined(text, ENTITY, lambda found: F.transform(found, lambda x: surrogate(x, anew)), between)
+    masked = F.when(_has_entity(text), new).otherwise(text)
+    return docs.withColumn("text", masked).drop("mention_row", "attempts", "names_here")
 
 
 def masked_documents(spark: SparkSession, sf_dir: str, key: str = "documents") -> DataFrame:

@@ -152,6 +152,22 @@ def test_every_title_and_label_is_noticed(spark):
     assert [r.text for r in found if "Dupont" in r.text or "abcdefghij" in r.text] == []
 
 
+def test_whole_names_are_replaced_wherever_they_are_repeated(spark):
+    texts = [  # Invented persons.
+        "Mr John Smith resigned. Smith said so, and SMITH's wife too. The blacksmith Smithson stayed.",
+        "Herr Dr. Johann Sebastian Bach und Mrs Anna van Dyke. Dyke und Bach gingen.",
+        "Petrow came. Mr J. R. Petrow left with Frau von der Leyen.",
+    ]
+    found = {r.doc_id: r.text for r in surrogates.mask_documents(spark, documents(spark, texts), "", "secret").collect()}
+    first = re.fullmatch(r"Mr \w+ (\w+) resigned. (\w+) said so, and (\w+)'s wife too. The blacksmith Smithson stayed.", found[0])
+    assert first and first[1] == first[2] == first[3].capitalize() != "Smith" and first[3].isupper()
+    second = re.fullmatch(r"Herr Dr. \w+ \w+ (\w+) und Mrs (\w+) van (\w+). (\w+) und (\w+) gingen.", found[1])
+    assert second and second[1] == second[5] and second[3] == second[4] and second[2] in surrogates.GIVEN["female", "latin"]
+    third = re.fullmatch(r"(\w+) came. Mr J. R. (\w+) left with Frau von der (\w+).", found[2])
+    assert third and third[1] == third[2]
+    assert not re.search("Johann|Sebastian|Bach|Anna|Dyke|Petrow|Leyen", found[1] + found[2])
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     """With two syllables there are few family names, so many persons collide at first."""
     monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": "ba be", "cyrillic": "ба бе"})
