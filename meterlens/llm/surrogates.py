@@ -51,7 +51,7 @@ TRACE = (
     rf"|(?=[{''.join(sorted({title[0] for title in TITLES.split('|')}))}])(?:{TITLES})\.? "
 )
 
-#: Given names by gender and script, and syllables that family names are made of.
+#: Given names by gender and script, and syllables that family names are made of and given names grow by.
 GIVEN = {
     ("male", "latin"): "Adrian Bruno Conrad Damian Emil Felix Hugo Jonas Leon Martin Oscar Victor",
     ("female", "latin"): "Alma Bianca Clara Diana Elena Flora Helena Irene Laura Marina Olivia Vera",
@@ -138,18 +138,21 @@ def _digest(key: str, what: Column, attempt: Column) -> Column:
 
 
 def renamed(entity_kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of an entity in its normal form. Family names grow by a syllable with each attempt."""
+    """The surrogate of an entity in its normal form. Names grow by a syllable with each attempt."""
     digest = _digest(key, F.concat(entity_kind, value), attempt)
     cyrillic = value.rlike(r"\p{IsCyrillic}")
 
-    def family(script: str) -> Column:
+    def syllables(script: str, count: Column) -> Column:
         parts = _words(SYLLABLES[script])
-        chosen = F.transform(F.sequence(F.lit(0), attempt + 3), lambda i: F.get(parts, _draw(digest, i, F.size(parts))))
-        return F.initcap(F.array_join(chosen, ""))
+        chosen = F.transform(F.sequence(F.lit(0), count), lambda i: F.get(parts, _draw(digest, i, F.size(parts))))
+        return F.array_join(F.slice(chosen, F.lit(1), count), "")
+
+    def family(script: str) -> Column:
+        return F.initcap(syllables(script, attempt + 4))
 
     def given(gender: str, script: str) -> Column:
         pool = _words(GIVEN[gender, script])
-        return F.get(pool, _draw(digest, F.lit(40), F.size(pool)))
+        return F.concat(F.get(pool, _draw(digest, F.lit(40), F.size(pool))), syllables(script, attempt))
 
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(digest, i, 254) + 1).cast("string"))
     mail = F.concat(_letters(F.regexp_extract(value, r"^(.*)\.", 1), digest), F.regexp_extract(value, r"(\.[^.]*)$", 1))
@@ -239,8 +242,7 @@ def redrawn(docs: DataFrame, key: str) -> DataFrame:
     """
     texts = docs.where(_has_entity(F.col("text")))
     found = texts.select(F.explode(F.array_distinct(_found(F.col("text")))).alias("found"))
-    known = found.select(F.inline(entities(F.col("found")))).where(~F.col("kind").isin("male", "female"))
-    known = materialise(known.distinct(), "entities")
+    known = materialise(found.select(F.inline(entities(F.col("found")))).distinct(), "entities")
     drawn = known.withColumn("attempt", F.lit(0))
     done: list[DataFrame] = []
     taken = known.select("kind", F.col("value").alias("new"))

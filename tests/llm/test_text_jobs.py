@@ -177,6 +177,14 @@ def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     assert len(set(found)) == len(names)
 
 
+def test_persons_of_one_family_stay_apart(spark):
+    """More invented given names than there are surrogates to begin with."""
+    names = [f"{a}{b}" for a in ("Jo", "Pa", "Ti") for b in ("hn", "ul", "m", "rik", "sse")]
+    docs = documents(spark, [f"Mr {name} Smith wrote." for name in names])
+    found = [r.text.split() for r in surrogates.replace_entities(docs, "k").collect()]
+    assert len({x[1] for x in found}) == len(names) and len({x[2] for x in found}) == 1
+
+
 def test_main_text_leaves_out_what_is_no_article():
     page = """<html><head><title>x</title><style>p{}</style></head><body><nav><li>Home<li>News</nav>
     <div class="cookie-notice">We use cookies, as everybody does.</div><article><h1>Title &amp; more</h1>
