@@ -3,7 +3,9 @@
 Every text block has a path of tags from the root. An article's blocks share few paths that carry much
 text and punctuation; menus and notices have paths with little of both. The ratios of all blocks on a
 path are put together, smoothed along the page, fused and held against a threshold. The blocks that
-pass point to the element that holds the article, and all of its own blocks are the main text.
+pass are content, and with them what stands beside them in the smallest element that holds them all.
+Tags and class names that speak against an element count only while its path holds less content than
+the rest of the page: a wrapper named after its sidebar is no sidebar.
 """
 
 from __future__ import annotations
@@ -45,13 +47,15 @@ SCOPE = frozenset("ul ol dl table article section div main body html".split())
 #: Elements that can hold an article.
 HOLDERS = frozenset("html body main article section div td".split())
 BOILERPLATE = frozenset("nav footer aside form head dialog menu".split())
-#: Words in a class, id or role that mark what is no part of an article.
+#: Words in a class, id or role that speak against an element.
 MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|menu|modal"
     r"|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*"
     r"|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: What readers write is as rich in text as an article, so its paths cannot speak for it.
+TALK = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 STOPS = re.compile(r"[.,;:!?…。，、！？]")
@@ -62,14 +66,16 @@ class Element:
     tag: str
     path: str
     parents: tuple[int, ...]
-    boilerplate: bool
+    #: Whether its tag or names speak against it, and whether it is left out whatever it holds.
+    doubted: bool
+    excluded: bool
 
 
 @dataclass
 class Page:
     """Elements in page order and the text blocks with the element each stands in."""
 
-    elements: list[Element] = field(default_factory=lambda: [Element("", "", (), False)])
+    elements: list[Element] = field(default_factory=lambda: [Element("", "", (), False, False)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
@@ -111,16 +117,18 @@ def parse(source: str) -> Page:
             parent = page.elements[stack[-1]]
             names = " ".join("".join(x) for x in NAMES.findall(token[4]))
             article = tag in ("html", "body", "article", "main")
+            doubted = (
+                tag in BOILERPLATE
+                or (tag == "header" and "/article" not in parent.path)
+                or (not article and bool(MARKED.search(names)))
+            )
             page.elements.append(
                 Element(
                     tag,
-                    parent.path if tag in INLINE else f"{parent.path}/{tag}",
+                    parent.path if tag in INLINE else f"{parent.path}/{tag}{'?' * doubted}",
                     (*parent.parents, stack[-1]),
-                    parent.boilerplate
-                    or tag in BOILERPLATE
-                    or (tag == "header" and "/article" not in parent.path)
-                    or bool(HIDDEN.search(token[4]))
-                    or (not article and bool(MARKED.search(names))),
+                    doubted,
+                    parent.excluded or bool(HIDDEN.search(token[4])) or (not article and bool(TALK.search(names))),
                 )
             )
             stack.append(len(page.elements) - 1)
@@ -145,13 +153,48 @@ def path_scores(page: Page) -> np.ndarray:
     return smooth[0] * (1 + smooth[1])
 
 
+def content(page: Page) -> np.ndarray:
+    """Which blocks are content: those whose score is at least half the mean."""
+    scores = path_scores(page)
+    return scores >= 0.5 * scores.mean()
+
+
+def without_boilerplate(page: Page) -> Page:
+    """The page without the doubted elements whose paths hold less content than all that is not doubted.
+
+    Where an article is marked as such, doubts about what lies outside it stand.
+    """
+    blocks = [(at, text) for at, text in page.blocks if not page.elements[at].excluded]
+    page = Page(page.elements, blocks)
+    doubts = [[e for e in (*page.elements[at].parents, at) if page.elements[e].doubted] for at, _ in blocks]
+    cleared: set[str] = set()
+
+    def marked(at: int, doubted: list[int]) -> bool:
+        line = (*page.elements[at].parents, at)
+        return any(page.elements[e].tag in ("article", "main") for e in line if not doubted or e < doubted[0])
+
+    while any(doubts):
+        held: dict[str, int] = defaultdict(int)
+        inside = [marked(at, doubted) for (at, _), doubted in zip(blocks, doubts, strict=True)]
+        for (_, text), doubted, rich, mine in zip(blocks, doubts, content(page), inside, strict=True):
+            if any(inside) and not mine:
+                continue
+            # Only the outermost doubt is weighed; those inside it have their turn when it is cleared.
+            held[page.elements[doubted[0]].path if doubted else ""] += len(text) * bool(rich and STOPS.search(text))
+        path = max(held, key=lambda p: (held[p], not p), default="")
+        if not path:
+            break
+        cleared.add(path)
+        doubts = [[e for e in doubted if page.elements[e].path not in cleared] for doubted in doubts]
+    return Page(page.elements, [block for block, doubted in zip(blocks, doubts, strict=True) if not doubted])
+
+
 def extract(source: str | None) -> str:
     """The article's blocks, one a line; empty if the page has none.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out wherever they stand.
     """
-    page = parse(source or "")
-    page.blocks = [(at, text) for at, text in page.blocks if not page.elements[at].boilerplate]
+    page = without_boilerplate(parse(source or ""))
     if not page.blocks:
         return ""
     scores = path_scores(page)

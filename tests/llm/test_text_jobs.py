@@ -195,6 +195,19 @@ def test_main_text_leaves_out_what_is_no_article():
     assert main_text.extract("a < b") == "a < b"
 
 
+SENTENCES = " ".join(["This goes on for a while, with commas, and then it ends."] * 4)
+
+
+def test_names_of_wrappers_do_not_hide_an_article():
+    side = '<div class="sidebar"><p>Read this too.</p></div><footer>me</footer>'
+    page = f'<div class="content with-sidebar"><article><h1>Title</h1><p>{SENTENCES}</article>{side}</div>'
+    assert main_text.extract(page) == f"Title\n{SENTENCES}"
+    page = f'<nav><li>Home</nav><div class="elementor-widget"><p>{SENTENCES}<p>{SENTENCES}</div>{side}'
+    assert main_text.extract(page) == f"{SENTENCES}\n{SENTENCES}"
+    page = f'<article><p>{SENTENCES}</article><div id="comments">{f"<p>{SENTENCES}" * 9}</div>'
+    assert main_text.extract(page) == SENTENCES
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:
