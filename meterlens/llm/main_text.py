@@ -56,6 +56,8 @@ MARKED = re.compile(
 )
 #: What readers write is as rich in text as an article, so its paths cannot speak for it.
 TALK = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
+#: Blocks that belong to an article however short they are.
+TERSE = frozenset("h1 h2 h3 h4 h5 h6 td th caption figcaption pre dt dd".split())
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 STOPS = re.compile(r"[.,;:!?…。，、！？]")
@@ -117,15 +119,13 @@ def parse(source: str) -> Page:
             parent = page.elements[stack[-1]]
             names = " ".join("".join(x) for x in NAMES.findall(token[4]))
             article = tag in ("html", "body", "article", "main")
-            doubted = (
-                tag in BOILERPLATE
-                or (tag == "header" and "/article" not in parent.path)
-                or (not article and bool(MARKED.search(names)))
-            )
+            word = None if article else MARKED.search(names)
+            doubted = tag in BOILERPLATE or (tag == "header" and "/article" not in parent.path) or bool(word)
+            doubt = f"?{word[0].strip(' _-').lower() if word else ''}" if doubted else ""
             page.elements.append(
                 Element(
                     tag,
-                    parent.path if tag in INLINE else f"{parent.path}/{tag}{'?' * doubted}",
+                    parent.path if tag in INLINE else f"{parent.path}/{tag}{doubt}",
                     (*parent.parents, stack[-1]),
                     doubted,
                     parent.excluded or bool(HIDDEN.search(token[4])) or (not article and bool(TALK.search(names))),
@@ -197,21 +197,21 @@ def extract(source: str | None) -> str:
     page = without_boilerplate(parse(source or ""))
     if not page.blocks:
         return ""
-    scores = path_scores(page)
-    scores[scores < 0.5 * scores.mean()] = 0
-    held: dict[int, float] = defaultdict(float)
-    for (at, text), score in zip(page.blocks, scores, strict=True):
-        for element in (*page.elements[at].parents, at):
-            held[element] += len(text) * (score > 0)
-    total = held[0]
-
-    def fits(element: int) -> tuple[bool, int]:
-        return page.elements[element].tag in ("article", "main"), len(page.elements[element].parents)
-
-    holders = [e for e, n in held.items() if n >= 0.8 * total and (page.elements[e].tag in HOLDERS or e == 0)]
-    named = [e for e in holders if fits(e)[0]]
-    holder = max(named or holders, key=fits)
-    return "\n".join(text for at, text in page.blocks if holder == at or holder in page.elements[at].parents)
+    lines = [(*page.elements[at].parents, at) for at, _ in page.blocks]
+    tags = [page.elements[at].tag for at, _ in page.blocks]
+    chosen = content(page)
+    paths = [page.elements[at].path for at, _ in page.blocks]
+    stopped = {path for path, (_, text) in zip(paths, page.blocks, strict=True) if STOPS.search(text)} or set(paths)
+    rich = {e for line, path, good in zip(lines, paths, chosen, strict=True) if good and path in stopped for e in line}
+    main = [line for line, tag in zip(lines, tags, strict=True) if line[-1] in rich or tag == "h1"] or lines
+    shared = set(main[0]).intersection(*main[1:])
+    holder = max(e for e in shared if page.elements[e].tag in HOLDERS or e == 0)
+
+    def belongs(line: tuple[int, ...], tag: str) -> bool:
+        inner = max(e for e in line if page.elements[e].tag in HOLDERS or e == 0)
+        return holder in line and (inner == holder or inner in rich or tag in TERSE)
+
+    return "\n".join(text for (_, text), line, tag in zip(page.blocks, lines, tags, strict=True) if belongs(line, tag))
 
 
 def _run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

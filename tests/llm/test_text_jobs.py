@@ -208,6 +208,15 @@ def test_names_of_wrappers_do_not_hide_an_article():
     assert main_text.extract(page) == SENTENCES
 
 
+def test_all_content_is_kept_and_poor_blocks_inside_are_not():
+    page = f"<div><h1>Title</h1><p>Lead</p><div>{f'<p>{SENTENCES}' * 3}</div></div>"
+    assert main_text.extract(page).split("\n") == ["Title", "Lead", *[SENTENCES] * 3]
+    page = f"<section>{f'<p>{SENTENCES}' * 6}</section><section><p>{SENTENCES}</section>"
+    assert main_text.extract(page).split("\n") == [SENTENCES] * 7
+    page = f'<main><h1>Title</h1><article><p>{SENTENCES}<div class="x1"><a>Buy now</a></div><p>{SENTENCES}</article></main>'
+    assert main_text.extract(page).split("\n") == ["Title", SENTENCES, SENTENCES]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     if "TOKENIZER_DIR" not in os.environ:
