@@ -48,6 +48,16 @@ def fingerprints(raw: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width - 7 :] - sums[:count]) * np.cumprod(np.full(count, _UNODD)))
 
 
+def _pack(places: np.ndarray) -> bytes:
+    """Ascending 32-bit places, lower halves first: the upper ones hardly change and so compress well."""
+    return np.concatenate((places & 0xFFFF, places >> 16)).astype(np.uint16).tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    low, high = np.frombuffer(data, np.uint16).reshape(2, -1).astype(np.uint32)
+    return low | high << 16
+
+
 def _chosen(size: int, bounds: np.ndarray, width: int, marks: list[bytes] | None) -> np.ndarray:
     """Places to look up: those of the cover, or all from which a marked place is reached within a cycle."""
     if marks is None:
@@ -77,11 +87,13 @@ def _deal(keys: np.ndarray, places: np.ndarray, names: list[bytes], starts: list
     again[:-1] |= ~new[1:]
     keys, here, places = keys[new], places[again], places[new]
     bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+    order = np.lexsort((places, bucket))
+    bucket, keys, places = bucket[order], keys[order], places[order]
     cuts = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(keys)])) if len(keys) else np.zeros(1, np.int64)
     keys = keys.astype(np.uint32) if short else keys
     about = part % buckets
-    rows = [(about, part, None, np.array(starts, np.uint32).tobytes(), b"".join(names)), (about, part, None, here.tobytes(), None)]
-    rows += [(int(bucket[a]), part, keys[a:b].tobytes(), places[a:b].tobytes(), None) for a, b in zip(cuts, cuts[1:], strict=False)]
+    rows = [(about, part, None, np.array(starts, np.uint32).tobytes(), b"".join(names)), (about, part, None, _pack(np.sort(here)), None)]
+    rows += [(int(bucket[a]), part, keys[a:b].tobytes(), _pack(places[a:b]), None) for a, b in zip(cuts, cuts[1:], strict=False)]
     for at in range(0, len(rows), 1000):
         yield pa.RecordBatch.from_pylist([dict(zip(_DEALT.names, row, strict=True)) for row in rows[at : at + 1000]], _DEALT)
 
@@ -128,13 +140,13 @@ def recurring(texts: DataFrame, width: int, buckets: int, marked: bool) -> DataF
             if not rows.num_rows:
                 continue
             keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.uint64 if marked else np.uint32)
-            places = [np.frombuffer(x, np.uint32) for x in rows.column("places").to_pylist()]
+            places = [_unpack(x) for x in rows.column("places").to_pylist()]
             order = np.argsort(keys, kind="stable")
             same = keys[order[1:]] == keys[order[:-1]]
             again = np.zeros(len(keys), bool)
             again[order[1:][same]] = again[order[:-1][same]] = True
             parts = np.split(again, np.cumsum([len(x) for x in places])[:-1])
-            found = [(part, x[mask].tobytes()) for part, x, mask in zip(rows.column("part").to_pylist(), places, parts, strict=True) if mask.any()]
+            found = [(part, _pack(x[mask])) for part, x, mask in zip(rows.column("part").to_pylist(), places, parts, strict=True) if mask.any()]
             if found:
                 part, at = (pa.array(x, kind) for x, kind in zip(zip(*found, strict=True), (pa.int64(), pa.binary()), strict=True))
                 yield pa.RecordBatch.from_arrays([part, at, pa.nulls(len(found), pa.binary())], ["part", "places", "names"])
@@ -144,7 +156,7 @@ def recurring(texts: DataFrame, width: int, buckets: int, marked: bool) -> DataF
             names, starts, places = b"", np.empty(0, np.uint32), []
             for at, name in zip(table.column("places").to_pylist(), table.column("names").to_pylist(), strict=True):
                 if name is None:
-                    places.append(np.frombuffer(at, np.uint32))
+                    places.append(_unpack(at))
                 else:
                     names, starts = name, np.frombuffer(at, np.uint32)
             found = np.unique(np.concatenate(places)).astype(np.int64)

@@ -139,9 +139,17 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(held)
 
 
-def small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
-    """The table marked for broadcast if it is counted to have at most ``rows`` rows, else as it is."""
-    return F.broadcast(df) if df.count() <= rows else df
+def small(df: DataFrame, limit: int = 1 << 28) -> DataFrame:
+    """The table marked for broadcast if its values are measured to take at most ``limit`` bytes, else as it is."""
+
+    def width(name: str, kind: str) -> Column:
+        if kind in ("string", "binary"):
+            return F.coalesce(F.octet_length(name), F.lit(0))
+        inner = kind.startswith(("array", "map", "struct"))
+        return F.coalesce(F.octet_length(F.to_json(F.struct(name))), F.lit(0)) if inner else F.lit(8)
+
+    size = sum((width(name, kind) + 8 for name, kind in df.dtypes), F.lit(0).cast("long"))
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= limit else df
 
 
 def once_each(docs: DataFrame, key: str, repeated: DataFrame, *more: str) -> DataFrame:
