@@ -29,6 +29,10 @@ BLANK = "▁"
 REAL_BLANK = "\ud800"
 #: Words whose segmentation a task remembers, and as many that it has met before those.
 REMEMBERED = 300_000
+#: Added to a piece's rank before its frequency is taken to fall with it.
+RANK_SHIFT = 1000
+#: Pieces with scores as low as this are listed but never used.
+UNUSED = -1e8
 #: Segmentations of each text.
 N_BEST = 3
 
@@ -44,15 +48,23 @@ class Vocabulary:
     scores: list[float]
     first_byte: int
     edges: dict[str, tuple[int, float] | None] = field(default_factory=dict)
+    #: The same as a tree by characters: the score of the piece that ends here, if any, and what may follow.
+    tree: dict[str, list] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         usable = range(self.first_byte + 256, len(self.pieces))
-        known = {self.pieces[i]: (i, self.scores[i]) for i in usable}
+        known = {self.pieces[i]: (i, self.scores[i]) for i in usable if self.scores[i] > UNUSED}
         self.byte_score = min((s for _, s in known.values()), default=0.0) - 10
         # Beginnings of pieces lead on to longer ones and are None if they aren't pieces themselves.
         self.spelled = (-1, self.byte_score)
         self.edges = {piece[:n]: None for piece in known for n in range(2, len(piece))}
         self.edges |= {piece[0]: self.spelled for piece in known} | known
+        for piece in sorted(self.edges, key=len):
+            below = self.tree
+            for char in piece[:-1]:
+                below = below[char][1]
+            edge = self.edges[piece]
+            below[piece[-1]] = [edge and edge[1], {}]
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -61,7 +73,16 @@ class Vocabulary:
 
         model = SentencePieceProcessor(model_file=path)
         pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-        return cls(pieces, [model.get_score(i) for i in range(len(pieces))], pieces.index("<0x00>"))
+        scores = np.array([model.get_score(i) for i in range(len(pieces))])
+        first = pieces.index("<0x00>")
+        usable = np.flatnonzero((scores > UNUSED) & (np.arange(len(scores)) >= first + 256))
+        ranks = usable - (first + 256)
+        if np.array_equal(-scores[usable], ranks):
+            # A model of merges has ranks for scores. Pieces about as frequent as Zipf's law has it at their
+            # ranks have these probabilities.
+            shares = 1 / (RANK_SHIFT + ranks)
+            scores[usable] = np.log(shares / shares.sum())
+        return cls(pieces, scores.tolist(), first)
 
     def spell(self, char: str) -> list[int]:
         return [self.first_byte + b for b in (BLANK if char == REAL_BLANK else char).encode()]
@@ -84,25 +105,27 @@ def forward(word: str, vocabulary: Vocabulary) -> tuple[list[float], list[int],
 
     This runs for every distinct word of a corpus, so it walks the lattice itself.
     """
-    look_up, size = vocabulary.edges.get, len(word)
+    look_up, size, unknown = vocabulary.tree.get, len(word), (vocabulary.byte_score, {})
     best, second, before = [0.0] + [_NEVER] * size, [_NEVER] * (size + 1), [0] * (size + 1)
     for start in range(size):
         here, other = best[start], second[start]
-        end, edge = start + 1, look_up(word[start], vocabulary.spelled)
-        while edge != 0:
-            if edge:
-                new = here + edge[1]
+        score, below = look_up(word[start], unknown)
+        end = start + 1
+        while True:
+            if score is not None:
+                new = here + score
                 if new > best[end]:
-                    old = best[end]
+                    if best[end] > second[end]:
+                        second[end] = best[end]
                     best[end], before[end] = new, start
-                else:
-                    old = new
-                if old > second[end]:
-                    second[end] = old
-                if other + edge[1] > second[end]:
-                    second[end] = other + edge[1]
+                elif new > second[end]:
+                    second[end] = new
+                if other + score > second[end]:
+                    second[end] = other + score
+            if end == size or word[end] not in below:
+                break
+            score, below = below[word[end]]
             end += 1
-            edge = look_up(word[start:end], 0) if end <= size else 0
     return best, before, best[size] - second[size]
 
 
@@ -140,6 +163,7 @@ class Encoder:
         self.vocabulary, self.n = vocabulary, n
         self.known: dict[str, tuple[bytes, float, float]] = {}
         self.earlier: dict[str, tuple[bytes, float, float]] = {}
+        self.others: dict[str, list[tuple[float, list[int]]]] = {}
 
     def learn(self, word: str) -> tuple[bytes, float, float]:
         """The word's ids, their score and how much worse the runner-up is."""
@@ -163,7 +187,7 @@ class Encoder:
         """
         words = WORDS.findall(" " + text)
         if len(self.known) > REMEMBERED:
-            self.known, self.earlier = {}, self.known
+            self.known, self.earlier, self.others = {}, self.known, {}
         for word in set(words).difference(self.known):
             self.known[word] = self.earlier.get(word) or self.learn(word)
         found = list(map(self.known.__getitem__, words))
@@ -177,7 +201,9 @@ class Encoder:
         nearest = heapq.nsmallest(self.n - 1, zip([x[2] for x in parts], range(len(words)), strict=True))
         ways: list[tuple[float, tuple]] = [(0.0, ())]
         for _, place in nearest:
-            others = n_best(self.form(words[place]), self.vocabulary, self.n)
+            others = self.others.get(words[place])
+            if others is None:
+                others = self.others[words[place]] = n_best(self.form(words[place]), self.vocabulary, self.n)
             top = others[0][0]
             more = [(loss + top - s, (*changes, (place, ids))) for loss, changes in ways for s, ids in others[1:]]
             ways = heapq.nsmallest(self.n, ways + more, key=lambda way: way[0])

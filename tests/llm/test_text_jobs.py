@@ -235,6 +235,15 @@ def test_pieces_round_trip(spark, vocabulary):
             assert pieces.decode(ids, vocabulary) == texts[row.doc_id] and other.score <= row.score
 
 
+def test_frequent_words_are_single_pieces(vocabulary):
+    from sentencepiece import SentencePieceProcessor
+
+    text = "The international conference on electricity markets was postponed because of heavy storms in the region."
+    ids = pieces.Encoder(vocabulary).encode(text)[0]
+    assert "▁international" in [vocabulary.pieces[i] for i in ids]
+    assert len(ids) <= len(SentencePieceProcessor(model_file=pieces.model_path()).encode(text))
+
+
 def test_n_best_matches_all_segmentations(vocabulary):
     rng = random.Random(4)
     for _ in range(50):
