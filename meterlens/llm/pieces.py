@@ -14,6 +14,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ REAL_BLANK = "\ud800"
 REMEMBERED = 300_000
 #: Added to a piece's rank before its frequency is taken to fall with it.
 RANK_SHIFT = 1000
-#: Pieces with scores as low as this are listed but never used.
+#: Steps of a score from one whole number to the next.
+STEPS = 1 << 20
+#: Pieces with scores as low as this are listed but never used, unless they are single characters.
 UNUSED = -1e8
 #: Segmentations of each text.
 N_BEST = 3
@@ -75,13 +78,17 @@ class Vocabulary:
         pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         scores = np.array([model.get_score(i) for i in range(len(pieces))])
         first = pieces.index("<0x00>")
-        usable = np.flatnonzero((scores > UNUSED) & (np.arange(len(scores)) >= first + 256))
-        ranks = usable - (first + 256)
-        if np.array_equal(-scores[usable], ranks):
+        listed = np.arange(len(scores)) >= first + 256
+        scored = np.flatnonzero((scores > UNUSED) & listed)
+        if np.array_equal(-scores[scored], scored - (first + 256)):
             # A model of merges has ranks for scores. Pieces about as frequent as Zipf's law has it at their
             # ranks have these probabilities.
-            shares = 1 / (RANK_SHIFT + ranks)
+            single = np.array([len(piece) == 1 for piece in pieces])
+            usable = np.flatnonzero(((scores > UNUSED) | single) & listed)
+            shares = 1 / (RANK_SHIFT + usable - (first + 256))
             scores[usable] = np.log(shares / shares.sum())
+        # In steps of a power of two, sums are exact and equally good segmentations tie.
+        scores = np.round(scores * STEPS) / STEPS
         return cls(pieces, scores.tolist(), first)
 
     def spell(self, char: str) -> list[int]:
@@ -144,15 +151,22 @@ def n_best(word: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, list[
     into: list[list[tuple[int, float]]] = [[] for _ in range(len(word) + 1)]
     for start, end, score in lattice(word, vocabulary):
         into[end].append((start, score))
-    queue = [(-best[-1], (len(word),), 0.0)]
+    # Of equally good ways the one nearest to the start goes on first, so ties don't multiply.
+    order = count()
+    queue = [(-best[-1], len(word), next(order), 0.0, None)]
     found = []
     while queue and len(found) < n:
-        cost, cuts, behind = heapq.heappop(queue)
-        if cuts[0] == 0:
-            found.append((-cost, ids_along(word, list(cuts), vocabulary)))
+        cost, cut, _, behind, after = heapq.heappop(queue)
+        way = (cut, after)
+        if cut == 0:
+            cuts = []
+            while way:
+                cuts.append(way[0])
+                way = way[1]
+            found.append((-cost, ids_along(word, cuts, vocabulary)))
             continue
-        for start, score in into[cuts[0]]:
-            heapq.heappush(queue, (-(best[start] + score + behind), (start, *cuts), behind + score))
+        for start, score in into[cut]:
+            heapq.heappush(queue, (-(best[start] + score + behind), start, next(order), behind + score, way))
     return found
 
 
