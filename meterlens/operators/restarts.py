@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterlens.functions import wallclock_to_instant
+from meterlens.functions import wallclock_seconds, wallclock_to_instant
 from meterlens.operators.readings import delivery_rank
 from meterlens.operators.staging import DEFAULT_CUTOFF
 
@@ -140,3 +140,22 @@ def late_arrival_lag_profile(parsed: DataFrame) -> DataFrame:
         "pct_over_24h",
         "pct_over_48h",
     )
+
+
+def restart_register(current: DataFrame) -> DataFrame:
+    """Every restart of every meter, with the level lost and the hours since the meter's restart before.
+
+    A meter restarted where a reading is below ``RESTART_SHARE`` of the one before it, however long ago that
+    was; hours without a reading are passed over.
+    """
+    rows = current.where("reading IS NOT NULL").select("plant", "ts", F.lag("reading").over(by_plant()).alias("previous_reading"), "reading")
+    restarts = rows.where((F.col("previous_reading") > 0) & (F.col("reading") < F.col("previous_reading") * RESTART_SHARE))
+    seconds = wallclock_seconds("ts")
+    return restarts.select(
+        "plant",
+        "ts",
+        "previous_reading",
+        "reading",
+        (F.col("previous_reading") - F.col("reading")).alias("level_lost"),
+        ((seconds - F.lag(seconds).over(by_plant())) / 3600).alias("hours_since_restart"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterlens.operators import market as mk
 from meterlens.operators import metrics as mt
 from meterlens.operators import profiles as pf
+from meterlens.operators.generation import area_generation_vs_metered as compare_generation
 from meterlens.operators.readings import drop_and_rediff
 from meterlens.plans.common import METER_ROWS_CTE, STAGED_CTE, current, staged_with_last
 from meterlens.plans.readings import ANALYSIS_BEFORE, CLEAN_CTE
@@ -453,3 +454,9 @@ SELECT aho.area, aho.ts, aho.output, lh.load_mw,
        CASE WHEN aho.output IS NOT NULL AND lh.load_mw <> 0 THEN 100.0 * aho.output / lh.load_mw END AS share
 FROM aho JOIN lh ON aho.area = lh.area AND lh.hour = timezone('Europe/Berlin', aho.ts)"""
 )
+
+
+def area_generation_vs_metered(spark: SparkSession, root: str) -> DataFrame:
+    """Output of the metered plants per area and hour next to the reported generation of their types."""
+    metered = staged_with_last(spark, root, keep=("area",))[0]
+    return compare_generation(metered, read_table(spark, root, "plant_register"), market_series(spark, root))

@@ -7,9 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.operators import restarts
+from meterlens.operators.readings import current_readings, parse_meter_rows
 from meterlens.operators.staging import stage_readings
 from meterlens.plans.common import current, meter_rows
 from meterlens.session import scratch_dir
+from meterlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +31,12 @@ def stitched_output(spark: SparkSession, root: str, target: str | None = None) -
     return written
 
 
+def restart_register(spark: SparkSession, root: str) -> DataFrame:
+    """All restarts of present and older meters, to plan their replacement."""
+    old = parse_meter_rows(read_table(spark, root, "old_meter_readings"))
+    return restarts.restart_register(current_readings(meter_rows(spark, root).unionByName(old)))
+
+
 def explain_drops(spark: SparkSession, root: str) -> DataFrame:
     """Every falling reading with its likely cause."""
     return restarts.explain_drops(meter_rows(spark, root))

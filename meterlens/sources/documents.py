@@ -98,11 +98,15 @@ def preview_points(docs: DataFrame, limit: int | None = 10) -> DataFrame:
     )
 
 
-def all_points(docs: DataFrame) -> DataFrame:
-    """Every point of every period of every series, with its instant derived from the period start."""
+def all_points(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every point of every period of every series, with its instant derived from the period start.
+
+    Columns of the documents named in ``keep`` follow the others.
+    """
     p = parse_documents(docs)
-    s = p.select("doc_id", "area", "document_type", F.posexplode("doc.TimeSeries").alias("si", "series"))
+    s = p.select(*keep, "doc_id", "area", "document_type", F.posexplode("doc.TimeSeries").alias("si", "series"))
     pr = s.select(
+        *keep,
         "doc_id",
         "area",
         "document_type",
@@ -111,6 +115,7 @@ def all_points(docs: DataFrame) -> DataFrame:
         F.posexplode("series.Period").alias("pi", "period"),
     )
     pt = pr.select(
+        *keep,
         "doc_id",
         "area",
         "document_type",
@@ -137,7 +142,38 @@ def all_points(docs: DataFrame) -> DataFrame:
         position.alias("position"),
         _number("pt.quantity").alias("quantity"),
         ts.alias("ts"),
+        *keep,
+    )
+
+
+def merge_points(points: DataFrame) -> DataFrame:
+    """One value per area, document type, production type and instant, from the latest document that holds it.
+
+    ``points`` are those of ``all_points`` with ``received_at``. Of documents received at once the one with
+    the larger id counts, and within a document its last point for the instant. A document corrects only the
+    instants that it holds. ``n_documents`` tells how many hold this one. A document that is read twice
+    counts once, and the order of rows changes nothing.
+    """
+    key = ["area", "document_type", "psr_type", "ts"]
+    place = ["series_index", "period_index", "point_index", "quantity"]
+    usable = points.where("ts IS NOT NULL AND quantity IS NOT NULL")
+    by_document = usable.groupBy(*key, "doc_id").agg(F.max(F.struct("received_at", "doc_id", *place)).alias("last"))
+    merged = by_document.groupBy(*key).agg(F.max("last").alias("last"), F.count(F.lit(1)).alias("n_documents"))
+    return merged.select(*key, F.col("last.quantity").alias("value"), "last.doc_id", "n_documents")
+
+
+def documents_without_points(docs: DataFrame, points: DataFrame) -> DataFrame:
+    """Documents that add nothing to a series, each with a reason."""
+    used = points.where("ts IS NOT NULL AND quantity IS NOT NULL").select("doc_id").distinct()
+    rest = parse_documents(docs.join(used, "doc_id", "left_anti"))
+    series = F.coalesce(F.size("doc.TimeSeries"), F.lit(0))
+    reason = (
+        F.when(F.coalesce(F.trim("payload"), F.lit("")) == "", "empty")
+        .when(F.col("is_malformed"), "malformed")
+        .when(series <= 0, "no series")
+        .otherwise("no usable point")
     )
+    return rest.select("doc_id", "area", "document_type", "received_at", reason.alias("reason"))
 
 
 def _trimmed(c: str) -> Column:
