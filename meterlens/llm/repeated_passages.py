@@ -29,8 +29,10 @@ CYCLE = 133
 BUCKET = 1 << 18
 BUCKETS = 1 << 17
 #: Bytes of text and suffixes that a task gathers before it deals them into buckets.
-GATHERED_BYTES = 1 << 26
-GATHERED = 1 << 21
+GATHERED_BYTES = 1 << 25
+GATHERED = 1 << 20
+#: Places whose fingerprints are computed at once.
+SLICE = 1 << 19
 
 _UNODD = np.uint64(pow(int(ODD), -1, 1 << 64))
 _DEALT = pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("keys", pa.binary()), ("places", pa.binary()), ("names", pa.binary())])
@@ -117,10 +119,10 @@ def recurring(texts: DataFrame, width: int, buckets: int, marked: bool) -> DataF
                 bounds = bounds - bounds[0]
                 marks = batch.column("spans").slice(at, len(column)).to_pylist() if marked else None
                 chosen = np.flatnonzero(_chosen(len(raw), bounds, width, marks))
-                for low in range(0, len(raw), GATHERED):
-                    some = chosen[np.searchsorted(chosen, low) : np.searchsorted(chosen, low + GATHERED)]
+                for low in range(0, len(raw), SLICE):
+                    some = chosen[np.searchsorted(chosen, low) : np.searchsorted(chosen, low + SLICE)]
                     if len(some):
-                        keys.append(fingerprints(raw[low : low + GATHERED + width - 1], width)[some - low])
+                        keys.append(fingerprints(raw[low : low + SLICE + width - 1], width)[some - low])
                         places.append(some + size)
                         held += len(some)
                 names += batch.column("digest").slice(at, len(column)).to_pylist()
