@@ -51,7 +51,7 @@ class Vocabulary:
     scores: list[float]
     first_byte: int
     edges: dict[str, tuple[int, float] | None] = field(default_factory=dict)
-    #: The same as a tree by characters: the score of the piece that ends here, if any, and what may follow.
+    #: The same as a tree by characters: score and number of the piece that ends here, if any, and what may follow.
     tree: dict[str, list] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -65,9 +65,9 @@ class Vocabulary:
         for piece in sorted(self.edges, key=len):
             below = self.tree
             for char in piece[:-1]:
-                below = below[char][1]
-            edge = self.edges[piece]
-            below[piece[-1]] = [edge and edge[1], {}]
+                below = below[char][2]
+            number, score = self.edges[piece] or (None, None)
+            below[piece[-1]] = [score, number, {}]
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -107,16 +107,17 @@ def lattice(word: str, vocabulary: Vocabulary) -> Iterator[tuple[int, int, float
             edge = look_up(word[start:end], 0) if end <= size else 0
 
 
-def forward(word: str, vocabulary: Vocabulary) -> tuple[list[float], list[int], float]:
-    """Best score to each place, the place before it on the best way, and how much worse the runner-up is.
+def forward(word: str, vocabulary: Vocabulary) -> tuple[list[float], list[int], list[int], float]:
+    """Best score to each place, the place before it and the piece between, and how much worse the runner-up is.
 
     This runs for every distinct word of a corpus, so it walks the lattice itself.
     """
-    look_up, size, unknown = vocabulary.tree.get, len(word), (vocabulary.byte_score, {})
-    best, second, before = [0.0] + [_NEVER] * size, [_NEVER] * (size + 1), [0] * (size + 1)
+    look_up, size, unknown = vocabulary.tree.get, len(word), (vocabulary.byte_score, -1, {})
+    best, second = [0.0] + [_NEVER] * size, [_NEVER] * (size + 1)
+    before, piece = [0] * (size + 1), [0] * (size + 1)
     for start in range(size):
         here, other = best[start], second[start]
-        score, below = look_up(word[start], unknown)
+        score, number, below = look_up(word[start], unknown)
         end = start + 1
         while True:
             if score is not None:
@@ -124,16 +125,16 @@ def forward(word: str, vocabulary: Vocabulary) -> tuple[list[float], list[int],
                 if new > best[end]:
                     if best[end] > second[end]:
                         second[end] = best[end]
-                    best[end], before[end] = new, start
+                    best[end], before[end], piece[end] = new, start, number
                 elif new > second[end]:
                     second[end] = new
                 if other + score > second[end]:
                     second[end] = other + score
             if end == size or word[end] not in below:
                 break
-            score, below = below[word[end]]
+            score, number, below = below[word[end]]
             end += 1
-    return best, before, best[size] - second[size]
+    return best, before, piece, best[size] - second[size]
 
 
 def ids_along(word: str, cuts: list[int], vocabulary: Vocabulary) -> list[int]:
@@ -147,7 +148,7 @@ def ids_along(word: str, cuts: list[int], vocabulary: Vocabulary) -> list[int]:
 
 def n_best(word: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, list[int]]]:
     """The ``n`` best segmentations of a word, best first, by A-star search from its end."""
-    best, _, _ = forward(word, vocabulary)
+    best = forward(word, vocabulary)[0]
     into: list[list[tuple[int, float]]] = [[] for _ in range(len(word) + 1)]
     for start, end, score in lattice(word, vocabulary):
         into[end].append((start, score))
@@ -182,17 +183,22 @@ class Encoder:
     def learn(self, word: str) -> tuple[bytes, float, float]:
         """The word's ids, their score and how much worse the runner-up is."""
         form = self.form(word)
-        best, before, gap = forward(form, self.vocabulary)
-        cuts = [len(form)]
-        while cuts[-1]:
-            cuts.append(before[cuts[-1]])
-        cuts.reverse()
-        return array("i", ids_along(form, cuts, self.vocabulary)).tobytes(), best[-1], gap
+        best, before, piece, gap = forward(form, self.vocabulary)
+        ids, at = [], len(form)
+        while at:
+            if piece[at] < 0:
+                ids += reversed(self.vocabulary.spell(form[at - 1]))
+            else:
+                ids.append(piece[at])
+            at = before[at]
+        return array("i", reversed(ids)).tobytes(), best[-1], gap
 
     @staticmethod
     def form(word: str) -> str:
         """A word as pieces spell it."""
-        return word.replace(BLANK, REAL_BLANK).replace(" ", BLANK)
+        if BLANK in word:
+            word = word.replace(BLANK, REAL_BLANK)
+        return word.replace(" ", BLANK)
 
     def encode(self, text: str) -> tuple[np.ndarray, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]:
         """Piece ids of the best segmentation, its score, and the next best ones.
