@@ -127,6 +127,7 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     turns = F.array(*[F.when(F.col("times") > n, finish(n)) for n in range(PASSES)])
     places = queued.select("row_key", F.explode(F.array_compact(turns)).alias("time"))
     repeated = queued.groupBy("row_key").count().where("count > 1").select("row_key")
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "source", "text"))
+    # Whole rows travel as one column, so that no name among theirs can clash.
+    keyed = docs.select(F.xxhash64("doc_id", "source", "text").alias("row_key"), F.struct("*").alias("doc"))
     mixed = once_each(keyed, "row_key", repeated).join(small(places), "row_key")
-    return mixed.repartitionByRange("time", "row_key").sortWithinPartitions("time", "row_key").select(docs.columns)
+    return mixed.repartitionByRange("time", "row_key").sortWithinPartitions("time", "row_key").select("doc.*")

@@ -267,6 +267,9 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     Null texts stay null. Without ``key`` nobody can tell which surrogate stands for whom.
     """
     again = redrawn(docs, key)
+    # The other columns travel as one, so that no name among theirs can clash.
+    columns = docs.columns
+    docs = docs.select("doc_id", "text", F.struct(*(name for name in columns if name != "text")).alias("others"))
     text, row = F.col("text"), F.xxhash64("doc_id", "text")
     name = F.concat("kind", F.lit(":"), "value")
     attempts = None
@@ -295,7 +298,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.withColumn("names_here", F.when(_has_entity(text), _named(text)))
     new = _joined(text, ENTITY, lambda found: F.transform(found, lambda x: surrogate(x, anew)), between)
     masked = F.when(_has_entity(text), new).otherwise(text)
-    return docs.withColumn("text", masked).drop("mention_row", "attempts", "names_here")
+    return docs.select(*(masked.alias(name) if name == "text" else F.col("others")[name].alias(name) for name in columns))
 
 
 def masked_documents(spark: SparkSession, sf_dir: str, key: str = "documents") -> DataFrame:

@@ -86,6 +86,18 @@ def test_mix_takes_what_targets_say(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.times for r in rows)
 
 
+def test_columns_with_names_that_jobs_use_pass_unchanged(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": "ba be", "cyrillic": "ба бе"})
+    names = ["time", "row_key", "attempts", "names_here", "mention_row", "others", "doc"]
+    # Invented persons, enough of them for surrogates to collide.
+    docs = documents(spark, [f"Mr Q{a}{b} wrote a letter." for a in "aeiou" for b in "klm"])
+    docs = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    for stage in (surrogates.mask_documents, mixing.mix_documents):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns and found.count() > 0
+        assert found.where(" OR ".join(f"{name} <> concat('{name}', doc_id)" for name in names)).count() == 0
+
+
 def test_languages_by_profile(spark):
     # Invented sentences, repeated so that profiles have something to count.
     english, german = "the weather is nice and the house is old", "das wetter ist schön und das haus ist alt"
