@@ -68,19 +68,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or scratch_dir(spark, "checkpoints", fresh=False)
     spark.sparkContext.setCheckpointDir(base)
     return spark.sparkContext.getCheckpointDir() or base
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the calling job created itself earlier in the same call.
-
-    Used for work copies that only served to cut lineage inside one step; never for paths that
-    came from arguments, settings or the data.
-    """
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    except Exception:
-        # Without a local JVM gateway (Spark Connect) the work copy is left in place.
-        return
-    fs.delete(hadoop_path, True)

@@ -2,34 +2,36 @@
 
 Landed delivery files are read as a file stream. Every micro-batch is handled in ``foreachBatch``:
 
-1. deliveries more than ``late_hours`` after their hour (wall clock read as Europe/Berlin) are
-   written to the late-rows table, one partition per batch;
-2. the other deliveries are merged into the keyed current-readings table. The table is
-   partitioned by a hash bucket of the plant, and only the buckets that the batch touches are
-   read, merged and replaced (dynamic partition overwrite);
-3. for the touched buckets the staged rows, the daily metrics, the peak alerts and the per-bucket
-   area-hour partial sums are recomputed and their partitions replaced.
-
-A plant lives in exactly one bucket, so everything that needs a plant's whole series (the
-previous reading, daily metrics) is complete within a bucket. Every write replaces partitions
-derived from the merged state, so replaying a batch after a failure writes the same data again:
-with the file source's checkpointed offsets the result is exactly once. The last date of the
-staged table depends on all plants and is therefore applied when the table is read.
+1. deliveries more than ``late_hours`` after their hour (wall clock read as Europe/Berlin) are set aside in
+   the late-rows table;
+2. the other deliveries are merged with the current readings of the days they belong to;
+3. the staged rows, daily metrics and area hours of these days are computed again, and those of the next day
+   on which one of the plants has a reading, since its first output depends on the reading before. Each
+   plant's last reading of an earlier day is carried in from a table with one row per plant and day.
+
+All tables are split by day, and a batch writes the days it changes to a folder of its own. A commit record,
+written last, makes them the newest copies of these days. Nothing that a reader uses is ever replaced or
+removed: wherever a run stops, the tables are those of the last committed batch, and a replayed batch is
+either known as committed or written again to a new folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meterlens.functions import nan_to_null, parse_wallclock, wallclock_to_instant
-from meterlens.operators.metrics import daily_metrics
+from meterlens.operators.metrics import area_hourly_output, daily_metrics
 from meterlens.operators.readings import current_readings
-from meterlens.operators.staging import DEFAULT_CUTOFF, STAGED_COLUMNS, last_date, stage_readings
-from meterlens.session import remove_own_folder
+from meterlens.operators.staging import DEFAULT_CUTOFF, STAGED_COLUMNS, stage_readings
 from meterlens.sources.meter import LANDED_SCHEMA, RAW_SCHEMA
 
+#: One row for each part (a day, or a batch for late rows) of a table that a batch wrote.
+COMMIT_SCHEMA = "batch_id long, name string, part string, path string"
+
 LATE_HOURS = 48.0
 
 
@@ -45,26 +47,57 @@ def delay_hours(ts: str = "ts", received_at: str = "received_at") -> Column:
 
 
 class MeterStream:
-    """State folders and the micro-batch handler of the streaming stage.
+    """State tables and the micro-batch handler of the streaming stage.
 
-    ``state_dir`` holds ``current``, ``staged``, ``daily``, ``alerts``, ``area_parts`` and
-    ``late`` tables plus the stream checkpoint; on a cluster it lies on shared storage.
+    ``state_dir`` holds a folder for each batch, the commit records and the stream's checkpoint; on a cluster it
+    lies on shared storage.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 64, late_hours: float = LATE_HOURS,
-                 cutoff: str | None = DEFAULT_CUTOFF):
+    def __init__(
+        self, spark: SparkSession, state_dir: str, late_hours: float = LATE_HOURS, cutoff: str | None = DEFAULT_CUTOFF
+    ):
         self.spark = spark
         self.state = state_dir.rstrip("/")
-        self.buckets = buckets
         self.late_hours = late_hours
         self.cutoff = cutoff
-        self.current_schema = StructType(RAW_SCHEMA.fields + [StructField("bucket", IntegerType())])
 
-    def path(self, name: str) -> str:
-        return f"{self.state}/{name}"
+    # -- state -------------------------------------------------------------------------------
+    def _commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.state}/commits")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def _newest(self, name: str) -> dict[str, str]:
+        """The folder with the newest committed copy of each part of a table."""
+        parts = self._commits().where(F.col("name") == name).groupBy("part")
+        return {row.part: row.path for row in parts.agg(F.max_by("path", "batch_id").alias("path")).collect()}
+
+    def _read(self, paths: list[str], schema) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _write(self, df: DataFrame, folder: str, name: str, part: Column) -> dict[str, str]:
+        """Write a table's changed parts and return the folder of each."""
+        # Ranges keep the files of a day few and still split a large day over several tasks.
+        rows = df.withColumn("part", part.cast("string")).repartitionByRange("part", df.columns[0])
+        rows.write.partitionBy("part").parquet(f"{folder}/{name}")
+        written = self.spark.read.schema(rows.schema).parquet(f"{folder}/{name}").select("part").distinct().collect()
+        return {row.part: f"{folder}/{name}/part={row.part}" for row in written}
+
+    def _commit(self, batch_id: int, written: dict[str, dict[str, str]]) -> None:
+        rows = [(batch_id, name, part, path) for name, parts in written.items() for part, path in parts.items()]
+        record = self.spark.createDataFrame(rows or [(batch_id, None, None, None)], COMMIT_SCHEMA)
+        # One file, so that the record is there as a whole or not at all.
+        record.coalesce(1).write.mode("append").parquet(f"{self.state}/commits")
 
     # -- micro-batch -------------------------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._commits().where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        folder = f"{self.state}/batches/{batch_id}-{uuid.uuid4().hex[:12]}"
+        day = F.to_date("ts").cast("string")
         parsed = batch.select(
             "plant",
             parse_wallclock("ts_text").alias("ts"),
@@ -74,55 +107,36 @@ class MeterStream:
         ).where(F.col("ts").isNotNull())
         tagged = parsed.withColumn("delay_hours", delay_hours())
         late = tagged.where(F.col("delay_hours") > self.late_hours)
-        late.write.mode("overwrite").parquet(self.path(f"late/batch_id={batch_id}"))
+        written = {"late": self._write(late, folder, "late", F.lit(batch_id))}
 
         on_time = tagged.where(~(F.col("delay_hours") > self.late_hours)).drop("delay_hours")
-        on_time = on_time.withColumn("bucket", bucket_of("plant", self.buckets))
-        touched = [r[0] for r in on_time.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        existing = self._read("current", self.current_schema).where(F.col("bucket").isin(touched))
-        merged = current_readings(existing.unionByName(on_time))
-        merged = merged.withColumn("bucket", bucket_of("plant", self.buckets))
-        work = self.path(f"_work/batch={batch_id}")
-        merged.write.mode("overwrite").parquet(f"{work}/current")
-        cur = self.spark.read.parquet(f"{work}/current")
-
-        staged = stage_readings(cur, after=self.cutoff).withColumn("bucket", bucket_of("plant", self.buckets))
-        staged.write.mode("overwrite").parquet(f"{work}/staged")
-        st = self.spark.read.parquet(f"{work}/staged")
-
-        self._replace("current", cur)
-        self._replace("staged", st)
-        self._replace("daily", daily_metrics(st).withColumn("bucket", bucket_of("plant", self.buckets)))
-        with_area = st.join(cur.select("plant", "ts", "area"), ["plant", "ts"], "left")
-        # Every staged row of the bucket is kept with its flag, so a bucket whose last peak is
-        # withdrawn still gets its partition replaced; readers keep the peaks.
-        self._replace("alerts", with_area.select("plant", "ts", "area", "output", "is_peak", "bucket"))
-        hourly = F.window("ts", "1 hour").start
-        parts = with_area.groupBy("bucket", "area", hourly.alias("ts")).agg(
-            F.sum("output").alias("output"),
-            F.count_distinct("plant").alias("n_plants"),
-            F.count_if("is_peak").alias("n_peak"),
-        )
-        self._replace("area_parts", parts)
-        remove_own_folder(self.spark, work)
-
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
-            raise
-
-    def _replace(self, name: str, df: DataFrame) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path(name))
-        )
+        touched = [row.day for row in on_time.select(day.alias("day")).distinct().collect()]
+        if touched:
+            current = self._newest("current")
+            before = self._read([current[d] for d in touched if d in current], RAW_SCHEMA)
+            written["current"] = self._write(current_readings(before.unionByName(on_time)), folder, "current", day)
+            current |= written["current"]
+
+            merged = self._read(list(written["current"].values()), RAW_SCHEMA)
+            last = merged.groupBy("plant", F.to_date("ts")).agg(F.max_by("reading", "ts").alias("reading"), F.max("ts").alias("ts"))
+            written["last"] = self._write(last.select("plant", "ts", "reading"), folder, "last", day)
+            paths = self._newest("last") | written["last"]
+            following = F.lead(day).over(Window.partitionBy("plant").orderBy("ts"))
+            last = self._read(list(paths.values()), last.select("plant", "ts", "reading").schema)
+            last = last.withColumn("following", following)
+            moved = last.where(day.isin(touched)).join(on_time.select("plant").distinct(), "plant", "left_semi")
+            days = {row.following for row in moved.select("following").distinct().collect()} - {None} | set(touched)
+
+            carried = last.where(F.col("following").isin(*days) & ~day.isin(*days)).drop("following")
+            rows = self._read([current[d] for d in days], RAW_SCHEMA).unionByName(carried, allowMissingColumns=True)
+            latest = F.lit(max(current)).cast("date")
+            staged = stage_readings(rows, self.cutoff, last_day=latest, keep=("area",)).where(day.isin(*days))
+            written["staged"] = self._write(staged, folder, "staged", day)
+            staged = self._read(list(written["staged"].values()), staged.schema)
+            written["daily"] = self._write(daily_metrics(staged), folder, "daily", F.col("date"))
+            hours = staged.withColumn("ts", F.window("ts", "1 hour").start)
+            written["area_hourly"] = self._write(area_hourly_output(hours), folder, "area_hourly", day)
+        self._commit(batch_id, written)
 
     # -- running -----------------------------------------------------------------------------
     def run(self, source_dir: str, max_files_per_trigger: int = 1) -> None:
@@ -134,34 +148,33 @@ class MeterStream:
         )
         query = (
             stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.path("_checkpoint"))
+            .option("checkpointLocation", f"{self.state}/_checkpoint")
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
 
     # -- results -----------------------------------------------------------------------------
+    def _staged(self) -> DataFrame:
+        layout = stage_readings(self.spark.createDataFrame([], RAW_SCHEMA), keep=("area",)).schema
+        return self._read(list(self._newest("staged").values()), layout)
+
     def staged(self) -> DataFrame:
         """The staged table, with the last-day flag taken over all plants."""
-        cur = self._read("current", self.current_schema)
-        st = self.spark.read.parquet(self.path("staged"))
-        return st.withColumn("is_last_day", F.to_date("ts") == last_date(cur)).select(*STAGED_COLUMNS)
+        latest = F.lit(max(self._newest("current"), default=None)).cast("date")
+        return self._staged().withColumn("is_last_day", F.to_date("ts") == latest).select(*STAGED_COLUMNS)
 
     def late_rows(self) -> DataFrame:
-        late = self.spark.read.parquet(self.path("late"))
-        return late.select("plant", "ts", "reading", "area", "received_at", "delay_hours")
+        """Deliveries that came too late, with their delay in hours."""
+        layout = self.spark.createDataFrame([], RAW_SCHEMA).withColumn("delay_hours", F.lit(None).cast("double")).schema
+        return self._read(list(self._newest("late").values()), layout)
 
     def daily(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("daily")).drop("bucket")
+        return self._read(list(self._newest("daily").values()), daily_metrics(self._staged()).schema)
 
     def alerts(self) -> DataFrame:
-        alerts = self.spark.read.parquet(self.path("alerts"))
-        return alerts.where(F.col("is_peak")).select("plant", "ts", "area", "output")
+        """Staged rows whose output is above the peak threshold."""
+        return self._staged().where(F.col("is_peak")).select("plant", "ts", "area", "output")
 
     def area_hourly(self) -> DataFrame:
-        parts = self.spark.read.parquet(self.path("area_parts"))
-        return parts.groupBy("area", "ts").agg(
-            F.sum("output").alias("output"),
-            F.sum("n_plants").cast("bigint").alias("n_plants"),
-            F.sum("n_peak").cast("bigint").alias("n_peak"),
-        )
+        return self._read(list(self._newest("area_hourly").values()), area_hourly_output(self._staged()).schema)

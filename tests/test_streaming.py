@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterlens.operators import metrics as mt
@@ -38,9 +39,9 @@ def test_meter_stream_matches_batch(spark):
     landing = f"{base}/landing"
     half = len(rows) // 2
     spark.createDataFrame(rows[:half], LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-    MeterStream(spark, f"{base}/state", buckets=4).run(landing)
+    MeterStream(spark, f"{base}/state").run(landing)
     spark.createDataFrame(rows[half:], LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-    job = MeterStream(spark, f"{base}/state", buckets=4)
+    job = MeterStream(spark, f"{base}/state")
     job.run(landing)
 
     parsed = rd.parse_meter_rows(spark.createDataFrame(rows, LANDED_SCHEMA)).withColumn("d", delay_hours())
@@ -56,6 +57,66 @@ def test_meter_stream_matches_batch(spark):
     assert len(late) == 1 and late[0].plant == "P2" and late[0].delay_hours > 48
 
 
+@pytest.mark.parametrize("stop", ["late", "current", "last", "staged", "daily", "area_hourly", "commit"])
+def test_stop_at_any_write_loses_nothing(spark, tmp_path, monkeypatch, stop):
+    rows = sorted(_deliveries(), key=lambda r: r[4])
+    batches = [spark.createDataFrame(part, LANDED_SCHEMA) for part in (rows[:30], rows[30:])]
+    job = MeterStream(spark, str(tmp_path))
+    job.process(batches[0], 0)
+    before = sorted(job.staged().collect())
+    write, commit = MeterStream._write, MeterStream._commit
+
+    def stopped_write(self, df, folder, name, part):
+        written = write(self, df, folder, name, part)
+        if name == stop:
+            raise InterruptedError
+        return written
+
+    def stopped_commit(self, batch_id, written):
+        commit(self, batch_id, written)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(MeterStream, "_write", stopped_write)
+        if stop == "commit":
+            patch.setattr(MeterStream, "_commit", stopped_commit)
+        with pytest.raises(InterruptedError):
+            job.process(batches[1], 1)
+    if stop != "commit":
+        assert sorted(job.staged().collect()) == before
+    restarted = MeterStream(spark, str(tmp_path))
+    restarted.process(batches[1], 1)
+    parsed = rd.parse_meter_rows(spark.createDataFrame(rows, LANDED_SCHEMA)).withColumn("d", delay_hours())
+    expected = stage_readings(rd.current_readings(parsed.where(~(F.col("d") > 48)).drop("d")))
+    assert sorted(restarted.staged().collect()) == sorted(expected.collect())
+    assert restarted.late_rows().count() == 1
+
+
+def test_a_batch_writes_only_the_days_it_changes(spark, tmp_path):
+    """Made-up readings with a gap: a correction changes its own day and the plant's next one, not those between."""
+    job = MeterStream(spark, str(tmp_path))
+
+    def deliver(batch_id, *rows):
+        rows = [(f"{d:02}.01.2024 12:00", plant, reading, "NORTH", T0 + dt.timedelta(days=d)) for plant, d, reading in rows]
+        job.process(spark.createDataFrame(rows, LANDED_SCHEMA), batch_id)
+
+    deliver(0, ("P1", 2, 10.0), ("P1", 6, 50.0), ("P1", 7, 60.0), *[("P2", d, 10.0 * d) for d in range(2, 8)])
+    old = job._newest("staged")
+    deliver(1, ("P1", 2, 20.0))
+    new = job._newest("staged")
+    assert {day for day in new if new[day] != old[day]} == {"2024-01-02", "2024-01-06"}
+    outputs = {(row.plant, row.ts.day): row.output for row in job.staged().collect()}
+    assert [outputs["P1", d] for d in (2, 6, 7)] == [None, 30.0, 10.0]
+    assert [outputs["P2", d] for d in range(2, 8)] == [None, *[10.0] * 5]
+
+
+def test_stream_without_deliveries(spark, tmp_path):
+    job = MeterStream(spark, str(tmp_path))
+    job.process(spark.createDataFrame([], LANDED_SCHEMA), 0)
+    for result in (job.staged(), job.late_rows(), job.daily(), job.alerts(), job.area_hourly()):
+        assert result.isEmpty()
+
+
 def test_document_stream_exactly_once(spark):
     base = tempfile.mkdtemp(prefix="meterlens-docs-")
     # Made-up documents for the test.
