@@ -71,6 +71,10 @@ class Element:
     #: Whether its tag or names speak against it, and whether it is left out whatever it holds.
     doubted: bool
     excluded: bool
+    in_link: bool = False
+    #: Characters directly in the element's blocks, and those of them in links.
+    size: int = 0
+    linked: int = 0
 
 
 @dataclass
@@ -83,13 +87,23 @@ class Page:
 
 def parse(source: str) -> Page:
     """Split a page into blocks of text. Tags that are left open or closed wrongly do no harm."""
-    page, stack, text, at = Page(), [0], [], 0
+    page, stack, text, at, linked = Page(), [0], [], 0, 0
+
+    def add(piece: str) -> None:
+        nonlocal linked
+        text.append(piece)
+        if page.elements[stack[-1]].in_link:
+            linked += len(piece.strip())
 
     def end_block() -> None:
+        nonlocal linked
         if found := " ".join(html.unescape("".join(text)).split()):
             inner = next(i for i in reversed(stack) if page.elements[i].tag not in INLINE)
             page.blocks.append((inner, found))
+            page.elements[inner].size += len(found)
+            page.elements[inner].linked += linked
         text.clear()
+        linked = 0
 
     def close(tags: tuple[str, ...], scope: frozenset[str]) -> None:
         for place in range(len(stack) - 1, 0, -1):
@@ -101,7 +115,7 @@ def parse(source: str) -> Page:
                 return
 
     for token in TOKEN.finditer(source):
-        text.append(source[at : token.start()])
+        add(source[at : token.start()])
         at = token.end()
         ending, tag = token[2], (token[3] or "").lower()
         if not tag:
@@ -129,10 +143,11 @@ def parse(source: str) -> Page:
                     (*parent.parents, stack[-1]),
                     doubted,
                     parent.excluded or bool(HIDDEN.search(token[4])) or (not article and bool(TALK.search(names))),
+                    tag == "a" or parent.in_link,
                 )
             )
             stack.append(len(page.elements) - 1)
-    text.append(source[at:])
+    add(source[at:])
     end_block()
     return page
 
@@ -207,9 +222,17 @@ def extract(source: str | None) -> str:
     shared = set(main[0]).intersection(*main[1:])
     holder = max(e for e in shared if page.elements[e].tag in HOLDERS or e == 0)
 
+    items: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+    for line in {line for line, tag in zip(lines, tags, strict=True) if tag == "li"}:
+        total = items[line[-2]]
+        total[0] += page.elements[line[-1]].size
+        total[1] += page.elements[line[-1]].linked
+
     def belongs(line: tuple[int, ...], tag: str) -> bool:
         inner = max(e for e in line if page.elements[e].tag in HOLDERS or e == 0)
-        return holder in line and (inner == holder or inner in rich or tag in TERSE)
+        # A list in a box of its own is part of the article unless it is a list of links.
+        plain = tag == "li" and items[line[-2]][1] < 0.5 * items[line[-2]][0]
+        return holder in line and (inner == holder or inner in rich or tag in TERSE or plain)
 
     return "\n".join(text for (_, text), line, tag in zip(page.blocks, lines, tags, strict=True) if belongs(line, tag))
 
