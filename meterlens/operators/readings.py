@@ -11,7 +11,7 @@ library keeps three variants apart because they give different numbers on the sa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions import nan_to_null, parse_wallclock
@@ -84,6 +84,30 @@ def current_readings(parsed: DataFrame) -> DataFrame:
     )
 
 
+def reading_versions(parsed: DataFrame) -> DataFrame:
+    """Every value that a plant-hour's reading has had, with the period in which it counted.
+
+    A version counts from ``valid_from`` (included; NULL for deliveries without an arrival time, which
+    count before all others) to ``valid_to`` (excluded; NULL if it still counts). A delivery that repeats
+    the reading in force starts no version, one that brings back an older reading does. NULL is a value
+    like any other.
+    """
+    # Of deliveries that arrive together the largest reading counts; combining them shrinks repeats before the shuffle.
+    arrived = parsed.groupBy("plant", "ts", "received_at").agg(F.max("reading").alias("reading"))
+    by_arrival = Window.partitionBy("plant", "ts").orderBy(F.col("received_at").asc_nulls_first())
+    changed = arrived.withColumns(
+        {"before": F.lag("reading").over(by_arrival), "version": F.row_number().over(by_arrival)}
+    ).where((F.col("version") == 1) | ~F.col("reading").eqNullSafe(F.col("before")))
+    return changed.select(
+        "plant",
+        "ts",
+        F.row_number().over(by_arrival).cast("bigint").alias("version"),
+        "reading",
+        F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(by_arrival).alias("valid_to"),
+    )
+
+
 def raw_deltas(current: DataFrame) -> DataFrame:
     """``raw_delta`` = reading minus the plant's previous reading; NULL first row, negatives kept."""
     d = with_previous(current, ["reading"])

@@ -57,6 +57,11 @@ def current_readings(spark: SparkSession, root: str) -> DataFrame:
 CURRENT_READINGS_SQL = "WITH " + METER_ROWS_CTE + "\nSELECT * FROM r"
 
 
+def reading_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each reading with the period in which it counted, so that past reports can be reproduced."""
+    return rd.reading_versions(meter_rows(spark, root))
+
+
 def raw_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Plain differences of consecutive readings, negatives kept."""
     return rd.raw_deltas(current(spark, root).select("plant", "ts", "reading"))
