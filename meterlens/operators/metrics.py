@@ -218,11 +218,15 @@ def with_area(staged: DataFrame, current: DataFrame) -> DataFrame:
     return staged.join(current.select("plant", "ts", "area"), ["plant", "ts"], "left")
 
 
-def area_hourly_output(staged_with_area: DataFrame) -> DataFrame:
-    """Per area and hour: summed output, distinct reporting plants and peak rows."""
+def area_hourly_output(staged_with_area: DataFrame, n_plants: Column | None = None) -> DataFrame:
+    """Per area and hour: summed output, distinct reporting plants and peak rows.
+
+    Staged rows are unique by plant and time, so counting plants counts each once and a task holds one sum per
+    area and hour. Where several rows of a plant share an hour, pass a distinct count as ``n_plants``.
+    """
     return staged_with_area.groupBy("area", "ts").agg(
         F.sum("output").alias("output"),
-        F.count_distinct("plant").alias("n_plants"),
+        (F.count("plant") if n_plants is None else n_plants).alias("n_plants"),
         F.count_if("is_peak").alias("n_peak"),
     )
 

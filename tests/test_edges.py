@@ -57,3 +57,10 @@ def test_gaps_are_whole_hours_without_a_reading(spark):
     rows = landed(spark, [("p", "01.01.2024 07:30", 1.0), ("p", "01.01.2024 10:00", 2.0), ("p", "01.01.2024 10:30", 3.0)])
     (gap,) = ql.reading_gaps(rd.current_readings(rd.parse_meter_rows(rows))).collect()
     assert (gap.gap_start.hour, gap.gap_end.hour, gap.missing_hours) == (8, 9, 2)
+
+
+def test_area_hours_keep_no_row_per_plant(spark, capsys):
+    """A task holds one sum per area and hour, however many plants report."""
+    rows = spark.createDataFrame([], "plant string, ts timestamp_ntz, area string, output double, is_peak boolean")
+    mt.area_hourly_output(rows).explain("formatted")
+    assert "distinct" not in capsys.readouterr().out.lower()
