@@ -1,9 +1,9 @@
 """Merging meter deliveries into a keyed readings table, batch after batch, with restartable progress.
 
-The target table is divided by a hash bucket of the plant. A batch reads only the buckets it touches,
-merges them with its rows under the delivery rule (later ``received_at`` wins, then the larger reading, a
-value before NULL) and writes them to a folder of its own. A commit record then names that folder as the
-newest copy of those buckets. Nothing that a reader uses is ever replaced, so wherever a run stops, the table
+The target table is divided by day. A batch reads only the days that its readings belong to, merges them with
+its rows under the delivery rule (later ``received_at`` wins, then the larger reading, a value before NULL)
+and writes them to a folder of its own, so its cost does not grow with the history. A commit record then names
+that folder as the newest copy of those days. Nothing that a reader uses is ever replaced, so wherever a run stops, the table
 is that of the last committed batch, and a restart goes on from there.
 """
 
@@ -19,13 +19,15 @@ from meterlens.operators.readings import current_readings, parse_meter_rows
 from meterlens.session import scratch_dir
 from meterlens.sources.meter import RAW_SCHEMA
 from meterlens.sources.tables import read_table
-from meterlens.streaming.meter_stream import bucket_of
 
-COMMIT_SCHEMA = "position int, batch_id long, bucket int"
+COMMIT_SCHEMA = "position int, batch_id long, day string"
 
 
 class KeyedReadings:
-    """A keyed (plant, ts) readings table under ``path`` with a log of committed batches."""
+    """A keyed (plant, ts) readings table under ``path`` with a log of committed batches.
+
+    A merge writes the rows of a day to at most ``buckets`` files.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
@@ -45,13 +47,11 @@ class KeyedReadings:
         """Batch ids already merged."""
         return {row.batch_id for row in self._commits().select("batch_id").distinct().collect()}
 
-    def table(self, buckets: list[int] | None = None) -> DataFrame:
-        """The current readings, of the given buckets only where they are named."""
-        newest = self._commits().where("bucket is not null").groupBy("bucket").agg(F.max("position").alias("position"))
+    def table(self, days: list[str] | None = None) -> DataFrame:
+        """The current readings, of the given days only where they are named."""
+        newest = self._commits().where("day is not null").groupBy("day").agg(F.max("position").alias("position"))
         folders = [
-            f"{self.path}/merges/{row.position}/bucket={row.bucket}"
-            for row in newest.collect()
-            if buckets is None or row.bucket in buckets
+            f"{self.path}/merges/{row.position}/day={row.day}" for row in newest.collect() if days is None or row.day in days
         ]
         return self.spark.read.schema(RAW_SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], RAW_SCHEMA)
 
@@ -59,17 +59,15 @@ class KeyedReadings:
         """Merge typed rows (``plant, ts, reading, area, received_at``) as batch ``batch_id``."""
         position = (self._commits().agg(F.max("position")).first()[0] or 0) + 1
         new = rows.select(*RAW_SCHEMA.names)
-        bucket = bucket_of("plant", self.buckets)
-        touched = [row.bucket for row in new.select(bucket.alias("bucket")).distinct().collect()]
+        day = F.to_date("ts").cast("string")
+        touched = [row.day for row in new.select(day.alias("day")).distinct().collect()]
         if touched:
-            merged = current_readings(self.table(touched).unionByName(new)).withColumn("bucket", bucket)
-            # Ranges keep the files of a bucket few and still split a large bucket over several tasks.
-            merged = merged.repartitionByRange("bucket", "plant")
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/merges/{position}")
+            merged = current_readings(self.table(touched).unionByName(new)).withColumn("day", day)
+            merged.coalesce(self.buckets).write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/merges/{position}")
         self._commit(position, batch_id, touched)
 
-    def _commit(self, position: int, batch_id: int, touched: list[int]) -> None:
-        record = self.spark.createDataFrame([(position, batch_id, bucket) for bucket in touched or [None]], COMMIT_SCHEMA)
+    def _commit(self, position: int, batch_id: int, touched: list[str]) -> None:
+        record = self.spark.createDataFrame([(position, batch_id, day) for day in touched or [None]], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/commits/{position}")
 
     def run(self, batches: Iterable[tuple[int, DataFrame]]) -> None:

@@ -56,3 +56,12 @@ def test_a_batch_that_stops_before_its_commit_changes_nothing(spark, tmp_path, m
     table.run([(0, first), (1, second)])
     assert [row.reading for row in table.table().collect()] == [2.0]
     assert table.committed() == {0, 1}
+
+
+def test_a_merge_rewrites_only_the_days_of_its_readings(spark, tmp_path):
+    # Made-up deliveries of one plant on two days.
+    table = KeyedReadings(spark, str(tmp_path))
+    for batch_id, time in enumerate(["02.01.2024 07:00", "03.01.2024 07:00", "03.01.2024 08:00"]):
+        table.upsert(rd.parse_meter_rows(landed(spark, [("A", time, 1.0)])), batch_id)
+    assert [spark.read.parquet(f"{tmp_path}/merges/{position}").count() for position in (1, 2, 3)] == [1, 1, 2]
+    assert table.table().count() == 3
