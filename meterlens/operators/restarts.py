@@ -20,14 +20,15 @@ def by_plant() -> WindowSpec:
     return Window.partitionBy("plant").orderBy("ts")
 
 
-def stitched_output(current: DataFrame, after: str = DEFAULT_CUTOFF) -> DataFrame:
+def stitched_output(current: DataFrame, after: str = DEFAULT_CUTOFF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Hourly output with the level lost at each meter restart added to all later readings.
 
-    Other falling readings stay masked. Rows up to ``after`` are left out but count for what follows.
+    Other falling readings stay masked. Rows up to ``after`` are left out but count for what follows. Columns
+    named in ``keep`` are carried through.
     """
     so_far = by_plant().rowsBetween(Window.unboundedPreceding, 0)
     before = F.last("reading", ignorenulls=True).over(by_plant().rowsBetween(Window.unboundedPreceding, -1))
-    rows = current.select("plant", "ts", "reading", before.alias("before"), F.lag("reading").over(by_plant()).alias("previous"))
+    rows = current.select("plant", "ts", "reading", before.alias("before"), F.lag("reading").over(by_plant()).alias("previous"), *keep)
     restart = (F.col("before") > 0) & (F.col("reading") < F.col("before") * RESTART_SHARE)
     rows = rows.withColumn("is_restart", F.coalesce(restart, F.lit(False)))
     lost = F.sum(F.when(F.col("is_restart"), F.col("before") - F.col("reading")).otherwise(0.0)).over(so_far)
@@ -39,15 +40,22 @@ def stitched_output(current: DataFrame, after: str = DEFAULT_CUTOFF) -> DataFram
         "is_restart",
         (F.col("reading") + lost).alias("stitched_reading"),
         F.when(delta.isNotNull() & F.col("is_restart"), 0.0).when(delta >= 0, delta).alias("output"),
+        *keep,
     ).where(F.col("ts") > F.lit(after).cast("timestamp_ntz"))
 
 
-def stitching_differences(stitched: DataFrame, staged: DataFrame) -> int:
-    """Hours whose stitched and staged outputs differ on plant-days without a restart; 0 is expected."""
-    day = F.to_date("ts")
-    calm = stitched.withColumn("restarted", F.max("is_restart").over(Window.partitionBy("plant", day)))
-    pairs = calm.where(~F.col("restarted")).join(staged.select("plant", "ts", F.col("output").alias("staged")), ["plant", "ts"])
-    return pairs.where(~F.col("output").eqNullSafe(F.col("staged"))).count()
+def stitching_differences(stitched: DataFrame, staged: DataFrame | None = None) -> int:
+    """Hours whose stitched and staged outputs differ on plant-days without a restart; 0 is expected.
+
+    Without ``staged``, the staged output is the column ``staged_output`` of ``stitched``, which spares a join.
+    """
+    if staged is not None:
+        stitched = stitched.join(staged.select("plant", "ts", F.col("output").alias("staged_output")), ["plant", "ts"])
+    days = stitched.groupBy("plant", F.to_date("ts")).agg(
+        F.max("is_restart").alias("restarted"),
+        F.count_if(~F.col("output").eqNullSafe(F.col("staged_output"))).alias("differing"),
+    )
+    return days.where(~F.col("restarted")).agg(F.sum("differing")).first()[0] or 0
 
 
 def explain_drops(parsed: DataFrame) -> DataFrame:

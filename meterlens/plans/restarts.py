@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.operators import restarts
 from meterlens.operators.readings import current_readings, parse_meter_rows
@@ -19,16 +20,17 @@ log = logging.getLogger(__name__)
 def stitched_output(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Hourly output with the meter series stitched across restarts, written to ``target``.
 
-    The number of hours that differ from the staged output on days without a restart is logged.
+    The staged output is computed from the same sorted readings and written beside it, to compare the two. The
+    number of hours that differ from it on days without a restart is logged.
     """
     target = target or scratch_dir(spark, "stitched_output")
-    readings = current(spark, root)
-    stitched = restarts.stitched_output(readings)
+    staged = stage_readings(current(spark, root), after=None, last_day=F.lit(None))
+    stitched = restarts.stitched_output(staged.withColumnRenamed("output", "staged_output"), keep=("staged_output",))
     stitched.write.mode("overwrite").parquet(target)
     written = spark.read.schema(stitched.schema).parquet(target)
-    differing = restarts.stitching_differences(written, stage_readings(readings))
+    differing = restarts.stitching_differences(written)
     log.log(logging.WARNING if differing else logging.INFO, "%d stitched hours differ from the staged output", differing)
-    return written
+    return written.drop("staged_output")
 
 
 def restart_register(spark: SparkSession, root: str) -> DataFrame:

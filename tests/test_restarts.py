@@ -31,6 +31,16 @@ def test_stitched_equals_staged_without_restarts(spark):
     assert restarts.stitching_differences(restarts.stitched_output(current), stage_readings(current)) == 0
 
 
+def test_staged_output_beside_the_stitched_one_is_compared_without_a_join(spark):
+    rows = hours("A", [10.0, 20.0, 40.0]) + hours("B", [900.0, 1.0, 5.0])
+    staged = stage_readings(current_readings(parse_meter_rows(landed(spark, rows))), after=None)
+    staged = staged.withColumnRenamed("output", "staged_output")
+    stitched = restarts.stitched_output(staged, keep=("staged_output",))
+    assert restarts.stitching_differences(stitched) == 0
+    # B restarts on this day, so only the two outputs of A count.
+    assert restarts.stitching_differences(stitched.withColumn("staged_output", stitched.output + 1)) == 2
+
+
 def test_causes_of_drops(spark):
     rows = hours("restart", [500.0, 1.0]) + hours("swap", [10.0, 30.0, 20.0, 40.0]) + hours("odd", [10.0, 30.0, 5.0, 40.0])
     first = landed(spark, rows + hours("late", [10.0, 20.0]))
