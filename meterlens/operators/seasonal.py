@@ -47,12 +47,16 @@ def train(history: DataFrame, end: dt.date) -> LinearRegressionModel | None:
     A history of a single week describes itself.
     """
     last_week = history.where((F.to_date("ts") < F.lit(end)) & (F.to_date("ts") >= F.lit(end - WEEK)))
-    rows = _with_features(last_week, describe(history, end - WEEK))
-    if rows.isEmpty():
-        rows = _with_features(history.where(F.to_date("ts") < F.lit(end)), describe(history, end))
-    if rows.isEmpty():
-        return None
-    return LinearRegression(featuresCol="features", labelCol="output", loss="huber", maxIter=50).fit(rows)
+    everything = history.where(F.to_date("ts") < F.lit(end))
+    for rows, described in ((last_week, end - WEEK), (everything, end)):
+        # Kept for the fit, which passes over the rows several times.
+        rows = _with_features(rows, describe(history, described)).select("features", "output").persist()
+        try:
+            if not rows.isEmpty():
+                return LinearRegression(featuresCol="features", labelCol="output", loss="huber", maxIter=50).fit(rows)
+        finally:
+            rows.unpersist()
+    return None
 
 
 def forecast(rows: DataFrame, history: DataFrame, end: dt.date, model: LinearRegressionModel) -> DataFrame:

@@ -35,5 +35,9 @@ def seasonal_forecast(spark: SparkSession, root: str, model_path: str | None = N
     model.save(path)
     week = rows.where((F.to_date("ts") >= F.lit(last - seasonal.WEEK)) & (F.to_date("ts") < F.lit(last)))
     found = seasonal.forecast(week, rows, last - seasonal.WEEK, LinearRegressionModel.load(path))
+    # Written once, so that the errors and the caller do not describe the history again.
+    forecasts = scratch_dir(spark, "seasonal-forecast")
+    found.write.parquet(forecasts)
+    found = spark.read.schema(found.schema).parquet(forecasts)
     log.info("mean error %s, of hour-of-day averages %s", *seasonal.mean_errors(found))
     return found

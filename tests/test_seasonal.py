@@ -31,6 +31,11 @@ def test_trained_forecast_beats_averages_and_sees_no_test_dates(spark, tmp_path)
     assert {(r.plant, r.ts): r.forecast for r in other} == {(r.plant, r.ts): r.forecast for r in rows}
 
 
+def test_forecasts_are_computed_once(spark, tmp_path, capsys):
+    seasonal_forecast(spark, landed(spark, tmp_path)).explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
 def test_restarts_are_listed_with_the_hours_between(spark):
     readings = [100.0, None, 0.5, 0.0, 0.0, 80.0, 0.1, 60.0, 0.7]
     rows = [("p", dt.datetime(2024, 1, 1, hour), x) for hour, x in enumerate(readings)]
