@@ -110,6 +110,20 @@ def test_a_batch_writes_only_the_days_it_changes(spark, tmp_path):
     assert [outputs["P2", d] for d in range(2, 8)] == [None, *[10.0] * 5]
 
 
+def test_a_batch_reads_its_deliveries_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    rows = _deliveries()
+    batch = spark.createDataFrame(rows, LANDED_SCHEMA)
+    MeterStream(spark, str(tmp_path)).process(batch.mapInArrow(counted, batch.schema), 0)
+    assert read.value == len(rows)
+
+
 def test_stream_without_deliveries(spark, tmp_path):
     job = MeterStream(spark, str(tmp_path))
     job.process(spark.createDataFrame([], LANDED_SCHEMA), 0)
