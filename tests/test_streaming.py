@@ -124,6 +124,31 @@ def test_a_batch_reads_its_deliveries_once(spark, tmp_path):
     assert read.value == len(rows)
 
 
+def test_a_batch_shuffles_its_readings_once(spark, tmp_path, monkeypatch):
+    """Merging deliveries and differencing readings share one shuffle by plant."""
+    plans, write = [], MeterStream._write
+
+    def seen(self, df, folder, name, part):
+        if name in ("current", "staged"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df, folder, name, part)
+
+    monkeypatch.setattr(MeterStream, "_write", seen)
+    MeterStream(spark, str(tmp_path)).process(spark.createDataFrame(_deliveries(), LANDED_SCHEMA), 0)
+    # What stands above the union handles the merged readings.
+    assert sum(plan.split("Union")[0].count("Exchange") for plan in plans) == 1
+
+
+def test_plants_with_several_readings_in_an_hour_count_once(spark, tmp_path):
+    """Made-up readings: one plant reports every 20 minutes and changes its area for one of them."""
+    rows = [("01.01.2024 10:00", "P1", 1.0, "A"), ("01.01.2024 10:20", "P1", 2.0, "B"), ("01.01.2024 10:40", "P1", 4.0, "A"),
+            ("01.01.2024 10:00", "P2", 1.0, "A"), ("01.01.2024 11:00", "P1", 9.0, "A")]
+    job = MeterStream(spark, str(tmp_path))
+    job.process(spark.createDataFrame([(*row, T0 + dt.timedelta(hours=12)) for row in rows], LANDED_SCHEMA), 0)
+    got = {(row.area, row.ts.hour): (row.output, row.n_plants) for row in job.area_hourly().collect()}
+    assert got == {("A", 10): (2.0, 2), ("B", 10): (1.0, 1), ("A", 11): (5.0, 1)}
+
+
 def test_stream_without_deliveries(spark, tmp_path):
     job = MeterStream(spark, str(tmp_path))
     job.process(spark.createDataFrame([], LANDED_SCHEMA), 0)
