@@ -37,13 +37,15 @@ def _rounded(c) -> Column:
 
 def daily_metrics(staged: DataFrame) -> DataFrame:
     """Per plant and day: hours (masked rows included), base/peak means, shares, day total; 2 places."""
-    agg = staged.groupBy("plant", F.to_date("ts").alias("date")).agg(
+    # Converted once per row for all three measures, since the conversion to decimals costs most of the time.
+    exact = staged.select("plant", "ts", "is_decreasing", "is_peak", F.col("output").cast(EXACT).alias("output"))
+    agg = exact.groupBy("plant", F.to_date("ts").alias("date")).agg(
         F.count(F.lit(1)).alias("total_hours"),
-        F.avg(_base_output(exact=True)).alias("avg_base"),
-        F.avg(_peak_output(exact=True)).alias("avg_peak"),
+        F.avg(_base_output()).alias("avg_base"),
+        F.avg(_peak_output()).alias("avg_peak"),
         F.count_if("is_decreasing").alias("n_dec"),
         F.count_if("is_peak").alias("n_peak"),
-        F.sum(F.col("output").cast(EXACT)).alias("day_total"),
+        F.sum("output").alias("day_total"),
     )
     return agg.select(
         "plant",

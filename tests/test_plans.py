@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from meterlens.operators.metrics import daily_metrics
 from meterlens.plans import marts, market, readings
 
 
@@ -36,3 +37,11 @@ def test_scans_read_only_used_columns(spark, data_dir):
     assert "plant" not in schema and "reading" not in schema
     prices = plan_text(market.price_by_day(spark, root))
     assert "load_mw" not in prices and "generation_mw" not in prices
+
+
+def test_daily_metrics_convert_each_output_once(spark):
+    staged = spark.range(3).selectExpr(
+        "'P1' AS plant", "timestamp_ntz'2024-01-01 01:00:00' AS ts", "false AS is_decreasing", "id > 1 AS is_peak", "double(id) AS output"
+    )
+    plan = daily_metrics(staged)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as decimal(24,6)") == 1
