@@ -139,6 +139,20 @@ def test_a_batch_shuffles_its_readings_once(spark, tmp_path, monkeypatch):
     assert sum(plan.split("Union")[0].count("Exchange") for plan in plans) == 1
 
 
+def test_staged_days_after_the_cutoff_are_written_once(spark, tmp_path):
+    """Made-up readings around a cutoff: only the day that the cutoff divides needs files of its own."""
+    job = MeterStream(spark, str(tmp_path), cutoff="2024-01-02 06:00:00")
+    rows = [(T0 + dt.timedelta(hours=h), 10.0 * h) for h in range(0, 72, 6)]
+    rows = [(ts.strftime("%d.%m.%Y %H:%M"), "P1", reading, "NORTH", ts + dt.timedelta(hours=1)) for ts, reading in rows]
+    job.process(spark.createDataFrame(rows, LANDED_SCHEMA), 0)
+    current, staged = job._newest("current"), job._newest("staged")
+    assert sorted(current) == ["2024-01-01", "2024-01-02", "2024-01-03"]
+    assert sorted(staged) == ["2024-01-02", "2024-01-03"]
+    assert staged["2024-01-03"] == current["2024-01-03"] and staged["2024-01-02"] != current["2024-01-02"]
+    outputs = sorted((row.ts, row.output) for row in job.staged().collect())
+    assert outputs == [(T0 + dt.timedelta(hours=h), 60.0) for h in range(36, 72, 6)]
+
+
 def test_plants_with_several_readings_in_an_hour_count_once(spark, tmp_path):
     """Made-up readings: one plant reports every 20 minutes and changes its area for one of them."""
     rows = [("01.01.2024 10:00", "P1", 1.0, "A"), ("01.01.2024 10:20", "P1", 2.0, "B"), ("01.01.2024 10:40", "P1", 4.0, "A"),
