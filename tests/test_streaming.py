@@ -153,6 +153,20 @@ def test_staged_days_after_the_cutoff_are_written_once(spark, tmp_path):
     assert outputs == [(T0 + dt.timedelta(hours=h), 60.0) for h in range(36, 72, 6)]
 
 
+def test_a_batch_writes_few_files_however_many_days_it_holds(spark, tmp_path):
+    """Made-up readings over 40 days, of which a second batch corrects one."""
+    rows = [(T0 + dt.timedelta(days=d), "P1", 10.0 * d) for d in range(1, 41)]
+    rows = [(ts.strftime("%d.%m.%Y %H:%M"), plant, reading, "NORTH", ts) for ts, plant, reading in rows]
+    job = MeterStream(spark, str(tmp_path))
+    job.process(spark.createDataFrame(rows, LANDED_SCHEMA).coalesce(1), 0)
+    assert len(list(tmp_path.rglob("*.parquet"))) < 40
+    text, plant, _, area, arrived = rows[9]
+    job.process(spark.createDataFrame([(text, plant, 105.0, area, arrived + dt.timedelta(hours=1))], LANDED_SCHEMA), 1)
+    outputs = [row.output for row in sorted(job.staged().collect())]
+    assert outputs == [None, *[10.0] * 8, 15.0, 5.0, *[10.0] * 29]
+    assert [row.day_total for row in sorted(job.daily().collect())] == outputs
+
+
 def test_plants_with_several_readings_in_an_hour_count_once(spark, tmp_path):
     """Made-up readings: one plant reports every 20 minutes and changes its area for one of them."""
     rows = [("01.01.2024 10:00", "P1", 1.0, "A"), ("01.01.2024 10:20", "P1", 2.0, "B"), ("01.01.2024 10:40", "P1", 4.0, "A"),
